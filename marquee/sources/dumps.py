@@ -37,33 +37,59 @@ DUMP_TABLES = {
 }
 
 
-def read_dump_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Data lines of every file under ``path``: headers and empty lines removed.
+def with_file_position(raw: DataFrame) -> DataFrame:
+    """Tag the lines of a text scan with their file, split offset and row id.
 
-    Returns a single ``line`` column.  Repeated lines are kept.
+    Must be applied directly on the scan, before any shuffle, so that row
+    ids follow file order within each task.
     """
-    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(path)
-    lines = raw.select(
+    return raw.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
     )
+
+
+def drop_headers(lines: DataFrame, n_files: int) -> DataFrame:
+    """Remove line 0 of every file, and empty lines, from tagged lines.
+
+    ``lines`` comes from :func:`with_file_position`; ``n_files`` is the
+    number of files scanned, known from the driver's file listing, which
+    bounds the header table that is broadcast.
+    """
     headers = (
         lines.where(F.col("block_start") == 0)
         .groupBy("file")
         .agg(F.min("row_id").alias("row_id"))
         .select("row_id")
     )
-    if len(raw.inputFiles()) <= BROADCAST_MAX_ROWS:
+    if n_files <= BROADCAST_MAX_ROWS:
         headers = F.broadcast(headers)
     body = lines.join(headers, "row_id", "left_anti")
     return body.where(F.col("line") != F.lit("")).select("line")
 
 
+def text_reader(spark: SparkSession, glob: str | None = None):
+    """A text reader splitting on ``\\n`` only, over folders and sub-folders."""
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader
+
+
+def read_dump_lines(
+    spark: SparkSession, path: str | list[str], glob: str | None = None
+) -> DataFrame:
+    """Data lines of every file under ``path``: headers and empty lines removed.
+
+    Returns a single ``line`` column.  Repeated lines are kept.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    raw = text_reader(spark, glob).text(paths)
+    return drop_headers(with_file_position(raw), len(raw.inputFiles()))
+
+
 def _typed(fields: Column, table: str) -> list[Column]:
     """Typed columns of one table from the split fields of a line."""
     text = {i: field(fields, i) for i in range(len(SCHEMAS[table].fields))}
@@ -101,7 +127,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
 
 
 def read_dump_table(
-    spark: SparkSession, path: str, table: str, glob: str | None = None
+    spark: SparkSession, path: str | list[str], table: str, glob: str | None = None
 ) -> DataFrame:
     """Read one dump folder as typed rows of ``table``."""
     return parse_lines(read_dump_lines(spark, path, glob), table)

@@ -1 +1,19 @@
 """Structured Streaming versions of the incremental jobs."""
+
+from marquee.streaming.incremental import (
+    current_actor_title_count,
+    loaded_principals,
+    start_actor_profiles,
+    start_actor_title_count,
+    start_principal_file_loader,
+    start_top_genre_per_decade,
+)
+
+__all__ = [
+    "current_actor_title_count",
+    "loaded_principals",
+    "start_actor_profiles",
+    "start_actor_title_count",
+    "start_principal_file_loader",
+    "start_top_genre_per_decade",
+]
