@@ -190,15 +190,30 @@ def generation_top_actors_text(people: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def actor_generation(names: DataFrame, generation: DataFrame) -> DataFrame:
-    """Every person with the generation list of their birth decade.
+def distinct_birth_decades(names: DataFrame) -> int:
+    """How many birth decades the people fall in: a bound on generation rows.
+
+    A one-column scan and a tiny aggregate, much cheaper than building the
+    generation lists themselves.
+    """
+    return names.select(birth_decade(F.col("birthYear")).alias("d")).distinct().count()
+
+
+def with_generation(people: DataFrame, names: DataFrame, generation: DataFrame) -> DataFrame:
+    """Attach the generation list of each row's ``birth_decade``.
 
     The generation table has one row per birth decade, a handful for any
-    catalogue size; it is size-checked and broadcast, which keeps the huge
-    unknown-birth bucket from landing in one shuffle partition.
+    catalogue size; its size is bounded by the distinct decades of the
+    people table and it is broadcast within that bound, which keeps the
+    huge unknown-birth bucket from landing in one shuffle partition.
     """
+    return with_small(people, generation, "birth_decade", row_bound=distinct_birth_decades(names))
+
+
+def actor_generation(names: DataFrame, generation: DataFrame) -> DataFrame:
+    """Every person with the generation list of their birth decade."""
     people = names.select("nconst", birth_decade(F.col("birthYear")).alias("birth_decade"))
-    return with_small(people, generation, "birth_decade").select("nconst", "generation")
+    return with_generation(people, names, generation).select("nconst", "generation")
 
 
 def generation_sizes(names: DataFrame, credits: DataFrame) -> DataFrame:

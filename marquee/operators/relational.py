@@ -86,18 +86,23 @@ def with_small(
     on: str | Sequence[str],
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only if it is small.
 
-    ``small`` is checkpointed to the shared folder first, which fixes its
-    content and cuts its lineage, and is then counted.  Within ``max_rows``
-    it is broadcast; beyond it the join falls back to a shuffle join, which
-    adaptive execution may still split when a key is skewed.
+    ``row_bound`` is an upper bound on the rows of ``small`` that the caller
+    computed cheaply (for example, the number of distinct join keys).
+    Without one, ``small`` is checkpointed to the shared folder, which fixes
+    its content and cuts its lineage, and is then counted.  Within
+    ``max_rows`` it is broadcast; beyond it the join falls back to a shuffle
+    join, which adaptive execution may still split when a key is skewed.
     """
-    fixed = small.checkpoint(eager=True)
-    if fixed.count() <= max_rows:
-        fixed = F.broadcast(fixed)
-    return big.join(fixed, on, how)
+    if row_bound is None:
+        small = small.checkpoint(eager=True)
+        row_bound = small.count()
+    if row_bound <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
