@@ -16,21 +16,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.relational import BROADCAST_MAX_ROWS
+from marquee.operators.relational import BROADCAST_MAX_ROWS, checkpointed
 
 # Safety net against a traversal that cannot converge.  Reaching it raises
 # instead of returning a partial answer.
 MAX_ROUNDS = 10_000
 
 
+def _parts(df: DataFrame) -> int:
+    """Partition count for checkpointed graph state: the session's shuffle width.
+
+    A checkpoint freezes the partitioning it was written with.  Fixing the
+    count explicitly keeps adaptive execution from coalescing a small round
+    into a handful of partitions that every later round would inherit.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fixed(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` at the full width and checkpoint it."""
+    return checkpointed(df.repartition(_parts(df), key))
+
+
 def memberships(credits: DataFrame) -> DataFrame:
     """Distinct (tconst, nconst) edges of the bipartite graph, fixed on disk.
 
     They are hash-partitioned on tconst, and the checkpoint keeps that
     partitioning, so later joins on tconst do not shuffle them again.
     """
-    edges = credits.select("tconst", "nconst").repartition("tconst").distinct()
-    return edges.checkpoint(eager=True)
+    return _fixed(credits.select("tconst", "nconst").distinct(), "tconst")
 
 
 def _semi(edges: DataFrame, keys: DataFrame, on: str, n_keys: int) -> DataFrame:
@@ -49,12 +63,12 @@ def co_star_hops(credits: DataFrame, source: str) -> DataFrame:
     """
     edges = memberships(credits)
     spark = edges.sparkSession
-    visited = (
+    visited = _fixed(
         edges.where(F.col("nconst") == F.lit(source))
         .select("nconst")
         .distinct()
-        .withColumn("hops", F.lit(0))
-        .checkpoint(eager=True)
+        .withColumn("hops", F.lit(0)),
+        "nconst",
     )
     seen_titles = spark.createDataFrame([], "tconst string")
     frontier, n_frontier = visited.select("nconst"), visited.count()
@@ -63,28 +77,26 @@ def co_star_hops(credits: DataFrame, source: str) -> DataFrame:
         level += 1
         if level > MAX_ROUNDS:
             raise RuntimeError("co-star search did not finish")
-        titles = (
+        titles = _fixed(
             _semi(edges, frontier, "nconst", n_frontier)
             .select("tconst")
             .distinct()
-            .join(seen_titles, "tconst", "left_anti")
-            .checkpoint(eager=True)
+            .join(seen_titles, "tconst", "left_anti"),
+            "tconst",
         )
         n_titles = titles.count()
         if n_titles == 0:
             break
-        people = (
+        people = _fixed(
             _semi(edges, titles, "tconst", n_titles)
             .select("nconst")
             .distinct()
-            .join(visited, "nconst", "left_anti")
-            .checkpoint(eager=True)
+            .join(visited, "nconst", "left_anti"),
+            "nconst",
         )
         n_frontier = people.count()
-        seen_titles = seen_titles.unionByName(titles).checkpoint(eager=True)
-        visited = visited.unionByName(people.withColumn("hops", F.lit(level))).checkpoint(
-            eager=True
-        )
+        seen_titles = _fixed(seen_titles.unionByName(titles), "tconst")
+        visited = _fixed(visited.unionByName(people.withColumn("hops", F.lit(level))), "nconst")
         frontier = people
     return visited.select("nconst", F.col("hops").cast("int").alias("hops"))
 
@@ -98,11 +110,8 @@ def co_star_components(credits: DataFrame) -> DataFrame:
     changes nothing.  A person without co-stars keeps their own id.
     """
     edges = memberships(credits)
-    labels = (
-        edges.select("nconst")
-        .distinct()
-        .withColumn("component", F.col("nconst"))
-        .checkpoint(eager=True)
+    labels = _fixed(
+        edges.select("nconst").distinct().withColumn("component", F.col("nconst")), "nconst"
     )
     for _ in range(MAX_ROUNDS):
         title_labels = (
@@ -114,16 +123,14 @@ def co_star_components(credits: DataFrame) -> DataFrame:
             edges.join(title_labels, "tconst", "inner")
             .groupBy("nconst")
             .agg(F.min("title_component").alias("component"))
-            .checkpoint(eager=True)
         )
-        changed = (
-            proposed.alias("new")
-            .join(labels.alias("old"), "nconst", "inner")
-            .where(F.col("new.component") < F.col("old.component"))
-            .limit(1)
-            .count()
+        step = _fixed(
+            proposed.join(labels.withColumnRenamed("component", "previous"), "nconst", "inner")
+            .withColumn("changed", F.col("component") < F.col("previous"))
+            .drop("previous"),
+            "nconst",
         )
-        labels = proposed
-        if changed == 0:
-            return labels.select("nconst", "component")
+        labels = step.select("nconst", "component")
+        if step.where(F.col("changed")).isEmpty():
+            return labels
     raise RuntimeError("co-star components did not converge")

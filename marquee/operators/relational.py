@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,6 +81,21 @@ def join_all(frames: Iterable[DataFrame], key: str) -> DataFrame:
     return reduce(lambda left, right: left.join(right, key, "inner"), frames)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Cuts the lineage, so a lost executor recomputes from the written copy
+    rather than from the start of an iterative job.  The rows are held in
+    memory (spilling to disk) just while they are written, so the plan runs
+    once instead of once for materialising and once more for writing.
+    """
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
+
+
 def with_small(
     big: DataFrame,
     small: DataFrame,
@@ -98,7 +114,7 @@ def with_small(
     join, which adaptive execution may still split when a key is skewed.
     """
     if row_bound is None:
-        small = small.checkpoint(eager=True)
+        small = checkpointed(small)
         row_bound = small.count()
     if row_bound <= max_rows:
         small = F.broadcast(small)
