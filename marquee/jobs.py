@@ -161,6 +161,15 @@ def actor_top_genre(spark: SparkSession, folder: str) -> DataFrame:
     return people.actor_top_genre(actor_genre_counts(spark, folder))
 
 
+def actor_decade_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return people.actor_decade_activity(_credits(spark, folder), read_table(spark, folder, "title_basics"))
+
+
+def title_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    cat = load_catalogue(spark, folder)
+    return titles.title_type_summary(cat.basics, cat.ratings)
+
+
 # Co-stars -------------------------------------------------------------------
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions import AS_OF_YEAR, age, birth_decade, year_or
+from marquee.functions import AS_OF_YEAR, age, birth_decade, decade, year_or
 from marquee.functions.text import generation_text, hits_text
 from marquee.operators.relational import (
     count_by,
@@ -242,3 +242,15 @@ def actor_top_genre(genre_counts: DataFrame) -> DataFrame:
     return top_one_per_group(genre_counts, ["nconst"], order).select(
         "nconst", "genre", "n_credits"
     )
+
+
+def actor_decade_activity(credits: DataFrame, basics: DataFrame) -> DataFrame:
+    """Acting credits of each performer per release decade of the titles.
+
+    Only credits on titles with a known start year count; repeats count.
+    """
+    decades = basics.where(F.col("startYear").isNotNull()).select(
+        "tconst", decade(F.col("startYear")).alias("decade")
+    )
+    joined = credits.join(decades, "tconst", "inner")
+    return count_by(joined, ["nconst", "decade"], "n_credits")

@@ -152,3 +152,20 @@ def largest_casts(credits: DataFrame, basics: DataFrame, k: int = 10) -> DataFra
     order = [F.col("n_credits").desc(), F.col("tconst").asc()]
     top = top_k(title_cast_size(credits), order, k)
     return titles_named(top, basics).select("tconst", "title", "n_credits").orderBy(*order)
+
+
+def title_type_summary(basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per title type and release decade: titles, rated titles, mean rating.
+
+    Titles need a start year; a NULL type is a group of its own.  The mean
+    is unweighted over the rated titles, NULL when none is rated.
+    """
+    titles = basics.where(F.col("startYear").isNotNull()).select(
+        "tconst", "titleType", decade(F.col("startYear")).alias("decade")
+    )
+    joined = titles.join(rated(ratings), "tconst", "left")
+    return joined.groupBy("titleType", "decade").agg(
+        F.count(F.lit(1)).alias("n_titles"),
+        F.count("rating").alias("n_rated"),
+        exact_mean(F.col("rating")).alias("mean_rating"),
+    )
