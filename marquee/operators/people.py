@@ -19,6 +19,7 @@ from marquee.operators.relational import (
     count_by,
     exact_mean,
     ranked_list,
+    span_by,
     top_k,
     top_k_per_group,
     top_one_per_group,
@@ -116,9 +117,7 @@ def actor_active_years(
 ) -> DataFrame:
     """Earliest start and latest end over each performer's known titles."""
     spans = credits_with_years(credits, basics, as_of_year)
-    return spans.groupBy("nconst").agg(
-        F.min("start_year").alias("first_year"), F.max("end_year").alias("last_year")
-    )
+    return span_by(spans, ["nconst"], "start_year", "end_year", "first_year", "last_year")
 
 
 def credits_with_ratings(credits: DataFrame, ratings: DataFrame) -> DataFrame:

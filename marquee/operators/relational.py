@@ -36,6 +36,12 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def span_by(df: DataFrame, keys: Sequence[str], start: str, end: str,
+            first: str = "first", last: str = "last") -> DataFrame:
+    """Smallest ``start`` and largest ``end`` per key, in one aggregate."""
+    return df.groupBy(*keys).agg(F.min(start).alias(first), F.max(end).alias(last))
+
+
 def exact_mean(value: Column) -> Column:
     """Unweighted mean as a double, from the exact decimal sum over the count."""
     return F.try_divide(F.sum(value).cast("double"), F.count(value))

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import decade
-from marquee.operators.relational import count_by, exact_mean, top_k, top_one_per_group
+from marquee.operators.relational import (
+    count_by,
+    exact_mean,
+    require_not_null,
+    top_k,
+    top_one_per_group,
+)
 
 
 def rated(ratings: DataFrame) -> DataFrame:
@@ -73,9 +79,9 @@ def top_genre_per_decade(basics: DataFrame) -> DataFrame:
 
 
 def _rated_named_titles(basics: DataFrame, ratings: DataFrame) -> DataFrame:
-    titles = basics.where(
-        F.col("primaryTitle").isNotNull() & F.col("startYear").isNotNull()
-    ).select("tconst", "startYear", "primaryTitle")
+    titles = require_not_null(
+        basics.select("tconst", "startYear", "primaryTitle"), ["primaryTitle", "startYear"]
+    )
     return titles.join(rated(ratings), "tconst", "inner")
 
 
