@@ -61,3 +61,19 @@ def print_reports(reports: DataFrame) -> None:
         rows = reports.where(F.col("report") == report).orderBy("position")
         for row in rows.toLocalIterator():
             print(row["group_key"], row["label"], row["n_titles"], row["rating"], sep="\t")
+
+
+def main() -> None:
+    """Run and print the three reports over the tables in ``spark.marquee.tables``."""
+    from pyspark.sql import SparkSession
+
+    from marquee.catalog import load_catalogue
+    from marquee.session import TABLES_KEY, job_folder
+
+    spark = SparkSession.builder.appName("catalogue-reports").getOrCreate()
+    cat = load_catalogue(spark, job_folder(spark, TABLES_KEY))
+    print_reports(catalogue_reports(cat.basics, cat.ratings, cat.principals))
+
+
+if __name__ == "__main__":
+    main()

@@ -158,3 +158,53 @@ def test_null_keys_do_not_crash(spark, tables, scratch):
     )
     dirty = Catalogue(cat.basics, ratings, cat.principals.unionByName(extra), cat.names)
     assert sorted(r.nconst for r in actor_profiles(dirty).collect()) == ["nm01", "nm02", "nm03", "nm04"]
+
+
+def test_job_entry_points_take_no_arguments(spark, tables, scratch, capsys):
+    from marquee.plans import profiles, reports
+
+    spark.conf.set("spark.marquee.tables", tables)
+    spark.conf.set("spark.marquee.output", str(scratch / "lines"))
+    try:
+        reports.main()
+        profiles.main()
+    finally:
+        spark.conf.unset("spark.marquee.tables")
+        spark.conf.unset("spark.marquee.output")
+    printed = capsys.readouterr().out
+    assert printed.index("== top_genre_per_decade") < printed.index("== best_title_per_year")
+    assert "1990\tDrama\t2\tNone" in printed
+    assert len(read_lines(spark, str(scratch / "lines")).collect()) == 4
+
+
+def test_reload_replaces_tables(spark, scratch):
+    root = write_dumps(scratch / "dumps")
+    warehouse = str(scratch / "warehouse")
+    first = {r.table_name: r.n_rows for r in ingest_dumps(spark, str(root), warehouse).collect()}
+    again = {r.table_name: r.n_rows for r in ingest_dumps(spark, str(root), warehouse).collect()}
+    assert first == again == {"title_basics": 8, "title_ratings": 8, "title_principals": 15,
+                              "name_basics": 8}
+
+
+def test_gzip_load_equals_plain_load(spark, scratch):
+    import gzip
+    from collections import Counter
+
+    from marquee.sources.ingest import ingest_gzip_dumps
+
+    plain = write_dumps(scratch / "plain")
+    packed = scratch / "packed"
+    for folder in ("basics", "ratings", "principals", "name"):
+        (packed / folder).mkdir(parents=True)
+        lines = (plain / folder / "part-0.tsv").read_text().split("\n")
+        header, body = lines[0], [line for line in lines[1:] if line]
+        half = len(body) // 2
+        for n, chunk in enumerate((body[:half], body[half:])):
+            text = "\n".join([header, *chunk]) + "\n"
+            (packed / folder / f"part-{n}.tsv.gz").write_bytes(gzip.compress(text.encode()))
+    ingest_dumps(spark, str(plain), str(scratch / "w1"))
+    ingest_gzip_dumps(spark, str(packed), str(scratch / "w2"), spread=3)
+    for table in ("title_basics", "title_ratings", "title_principals", "name_basics"):
+        a = Counter(tuple(map(str, r)) for r in spark.read.parquet(str(scratch / "w1" / table)).collect())
+        b = Counter(tuple(map(str, r)) for r in spark.read.parquet(str(scratch / "w2" / table)).collect())
+        assert a == b
