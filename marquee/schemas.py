@@ -1,6 +1,6 @@
 """Declared schemas of the four catalogue tables.
 
-Column order is part of the contract: the dumps are positional, so a table's
+Column order is part of the format: the dumps are positional, so a table's
 columns are always kept in this order.
 """
 
