@@ -101,13 +101,32 @@ def co_star_hops(credits: DataFrame, source: str) -> DataFrame:
     return visited.select("nconst", F.col("hops").cast("int").alias("hops"))
 
 
+def _jump(labels: DataFrame) -> DataFrame:
+    """Replace each label by the smaller of it and the label's own label.
+
+    A label is always a person of the same component, so its label is too;
+    taking it lets a label travel along a chain of earlier hand-overs in one
+    step (pointer jumping), and long paths converge in far fewer rounds than
+    their length.  The giant component makes one label a hot join key; the
+    other side has a single row per key, which adaptive execution splits.
+    """
+    parents = labels.select(
+        F.col("nconst").alias("_label"), F.col("component").alias("_parent")
+    )
+    return labels.join(parents, labels["component"] == parents["_label"], "left").select(
+        "nconst", F.least("component", F.coalesce("_parent", "component")).alias("component")
+    )
+
+
 def co_star_components(credits: DataFrame) -> DataFrame:
     """Label every performer with the smallest nconst of their component.
 
     Min-label propagation over the bipartite graph: a title takes the least
-    label of its cast, a person the least label of their titles.  One round
-    moves labels one co-star link further; the loop stops when a round
-    changes nothing.  A person without co-stars keeps their own id.
+    label of its cast, a person the least label of their titles, then the
+    label of that label.  A round moves labels at least one co-star link
+    further; the loop stops when a round changes nothing, at which point
+    every component carries one label, its smallest id.  A person without
+    co-stars keeps their own id.
     """
     edges = memberships(credits)
     labels = _fixed(
@@ -125,7 +144,8 @@ def co_star_components(credits: DataFrame) -> DataFrame:
             .agg(F.min("title_component").alias("component"))
         )
         step = _fixed(
-            proposed.join(labels.withColumnRenamed("component", "previous"), "nconst", "inner")
+            _jump(proposed)
+            .join(labels.withColumnRenamed("component", "previous"), "nconst", "inner")
             .withColumn("changed", F.col("component") < F.col("previous"))
             .drop("previous"),
             "nconst",

@@ -80,3 +80,25 @@ def test_graph_queries_match_python(spark, data_root):
     assert hops == _bfs(adj, source)
     comps = {r.nconst: r.component for r in jobs.co_star_components(spark, folder).collect()}
     assert comps == _components(adj, people)
+
+
+def test_components_on_long_chains(spark):
+    # Made-up credits: two chains of 30 people, each link one shared title,
+    # with ids chosen so the smallest id sits mid-chain in one and at the
+    # far end of the other, plus a title that joins a third chain to both
+    # ends of the second.
+    rows = []
+    chain_a = [f"a{(i * 7) % 30:02d}" for i in range(30)]
+    chain_b = [f"b{29 - i:02d}" for i in range(30)]
+    chain_c = [f"c{i:02d}" for i in range(10)]
+    for name, chain in (("ta", chain_a), ("tb", chain_b), ("tc", chain_c)):
+        for i in range(len(chain) - 1):
+            rows.append((f"{name}{i:02d}", 1, chain[i], "actor"))
+            rows.append((f"{name}{i:02d}", 2, chain[i + 1], "actress"))
+    rows += [("tx", 1, "b00", "self"), ("tx", 2, "c09", "actor"), ("tx", 3, "b29", "self")]
+    df = spark.createDataFrame(rows, "tconst string, ordering int, nconst string, category string")
+    credits = acting_credits(df)
+    adj, people = _adjacency([(r.tconst, r.nconst) for r in credits.collect()])
+    got = {r.nconst: r.component for r in co_star_components(credits).collect()}
+    assert got == _components(adj, people)
+    assert set(got.values()) == {"a00", "b00"}
