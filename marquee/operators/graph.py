@@ -26,7 +26,7 @@ MAX_ROUNDS = 10_000
 def _parts(df: DataFrame) -> int:
     """Partition count for checkpointed graph state: the session's shuffle width.
 
-    A checkpoint freezes the partitioning it was written with.  Fixing the
+    A checkpoint freezes the partition count it was written with.  Fixing the
     count explicitly keeps adaptive execution from coalescing a small round
     into a handful of partitions that every later round would inherit.
     """
@@ -41,8 +41,10 @@ def _fixed(df: DataFrame, key: str) -> DataFrame:
 def memberships(credits: DataFrame) -> DataFrame:
     """Distinct (tconst, nconst) edges of the bipartite graph, fixed on disk.
 
-    They are hash-partitioned on tconst, and the checkpoint keeps that
-    partitioning, so later joins on tconst do not shuffle them again.
+    They are written hash-partitioned on tconst.  With adaptive execution
+    on, the planner does not carry that partitioning past the checkpoint,
+    so each round's joins still exchange the edges; the checkpoint's value
+    is the fixed content and the cut lineage.
     """
     return _fixed(credits.select("tconst", "nconst").distinct(), "tconst")
 
