@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from marquee.llm.byte_bpe import decode, encode
 from marquee.llm.common import read_corpus
 from marquee.llm.exact_dedup import mark_copies
+from marquee.llm.jaccard_join import near_duplicates
+from marquee.llm.mixing import mix
+from marquee.llm.toxicity import character_model, score, train
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +33,27 @@ def byte_bpe_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle counts of the documents and the groups that near-duplicates form."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones.
+
+    ``held_out`` marks the remaining fifth, by a checksum of the id.
+    """
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = read_corpus(spark, folder, "labels").where(~held_out)
+    model = train(docs, labels, character_model(docs))
+    return score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the temperature mixture draws, in which pass and place."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "source", "text")
+    return mix(docs).select("doc_id", "source", "epoch", "position")
