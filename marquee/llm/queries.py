@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.catalog import fresh_folder
 from marquee.llm.byte_bpe import decode, encode
 from marquee.llm.common import read_corpus
 from marquee.llm.exact_dedup import mark_copies
 from marquee.llm.jaccard_join import near_duplicates
 from marquee.llm.mixing import mix
+from marquee.llm.site_quality import learn, score_sites
+from marquee.llm.token_files import read_documents, write_tokens
 from marquee.llm.toxicity import character_model, score, train
 
 
@@ -57,3 +60,23 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the temperature mixture draws, in which pass and place."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "source", "text")
     return mix(docs).select("doc_id", "source", "epoch", "position")
+
+
+def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's ids stand in the token files, with their checksum."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    target = fresh_folder(spark, "sequences")
+    found = read_documents(spark, target, write_tokens(docs, target))
+    return found.select(
+        F.col("key").alias("doc_id"),
+        "start",
+        F.floor(F.octet_length("tokens") / 4).alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"),
+    )
+
+
+def site_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, its source taken as the host and its language as the path."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    weights = learn(docs, read_corpus(spark, folder, "labels"))
+    return score_sites(docs, weights, F.col("source"), F.col("lang")).drop("text")
