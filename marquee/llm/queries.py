@@ -15,6 +15,7 @@ from marquee.llm.common import read_corpus
 from marquee.llm.exact_dedup import mark_copies
 from marquee.llm.jaccard_join import near_duplicates
 from marquee.llm.mixing import mix
+from marquee.llm.one_bit_search import nearest
 from marquee.llm.site_quality import learn, score_sites
 from marquee.llm.token_files import read_documents, write_tokens
 from marquee.llm.toxicity import character_model, score, train
@@ -80,3 +81,9 @@ def site_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text", "source", "lang")
     weights = learn(docs, read_corpus(spark, folder, "labels"))
     return score_sites(docs, weights, F.col("source"), F.col("lang")).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector."""
+    vectors = read_corpus(spark, folder, "embeddings")
+    return nearest(vectors, F.col("vec_id") % 20 == 0)
