@@ -13,6 +13,7 @@ from marquee.catalog import fresh_folder
 from marquee.llm.byte_bpe import decode, encode
 from marquee.llm.common import read_corpus
 from marquee.llm.exact_dedup import mark_copies
+from marquee.llm.html_template import extract
 from marquee.llm.jaccard_join import near_duplicates
 from marquee.llm.mixing import mix
 from marquee.llm.one_bit_search import nearest
@@ -87,3 +88,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector."""
     vectors = read_corpus(spark, folder, "embeddings")
     return nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_corpus(spark, folder, "pages").select("page_id", "url", "html")
+    return extract(pages).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
+    )
