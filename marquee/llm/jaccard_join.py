@@ -44,7 +44,7 @@ PIVOTS = 1_000
 HALVED = 300
 FILTER_BITS = 1 << 26
 
-PACKED = "part int, nodes binary, sizes binary, own binary, counts binary, tokens binary, df binary"
+PACKED = "part int, nodes binary, counts binary, tokens binary, rarity binary"
 
 
 def _u64(column) -> np.ndarray:
@@ -64,22 +64,45 @@ def may_lack(size):
     return size - (size * PERCENT + 99) // 100
 
 
-def _packed(part, node, size, own, token, df):
-    """Rows of PACKED, one for each part; the inputs hold one entry per token."""
+def _packed(part, node, token, rarity=None):
+    """Rows of PACKED, one for each part; the inputs hold one entry per token.
+
+    The tokens of a set stand together; ``counts`` says how many (a byte each,
+    so a set with more is named again).
+    """
     order = np.lexsort((node, part))
-    part, node, size, own, token, df = (x[order] for x in (part, node, size, own, token, df))
-    new_part = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
+    part, node, token = part[order], node[order], token[order].astype(np.uint32)
+    rarity = None if rarity is None else rarity[order].astype(np.uint8)
+    new_set = np.flatnonzero(np.r_[True, (node[1:] != node[:-1]) | (part[1:] != part[:-1])])
+    rank = np.arange(len(node)) - np.repeat(new_set, np.diff(np.append(new_set, len(node))))
+    new_part = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
     rows = []
-    for lo, hi in zip(new_part, [*new_part[1:], len(part)]):
-        first = lo + np.flatnonzero(np.r_[True, node[lo + 1 : hi] != node[lo : hi - 1]])
-        counts = np.diff(np.append(first, hi))
+    for lo, hi in zip(new_part, [*new_part[1:], len(part)]) if len(part) else ():
+        first = lo + np.flatnonzero(rank[lo:hi] % 255 == 0)
         rows.append((
             int(part[lo]), node[first].astype(np.uint64).tobytes(),
-            size[first].astype(np.uint32).tobytes(), own[first].astype(np.uint32).tobytes(),
-            counts.astype(np.uint32).tobytes(), token[lo:hi].astype(np.uint32).tobytes(),
-            df[lo:hi].astype(np.uint32).tobytes() if df.any() else b"",
+            np.diff(np.append(first, hi)).astype(np.uint8).tobytes(), token[lo:hi].tobytes(),
+            b"" if rarity is None else rarity[lo:hi].tobytes(),
         ))
-    return pd.DataFrame(rows, columns=["part", "nodes", "sizes", "own", "counts", "tokens", "df"])
+    return pd.DataFrame(rows, columns=["part", "nodes", "counts", "tokens", "rarity"])
+
+
+def _views(shingles: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """(0 or 1, tokens): the whole set, its half, or both, by its size."""
+    views = []
+    if len(shingles) <= HALVED * 4 // 3 + 1:
+        views.append((0, mixed(shingles)))
+    if len(shingles) >= HALVED:
+        views.append((1, shingles[shingles < 1 << 63] * np.uint64(2)))
+    return views
+
+
+def _spare(shingles: np.ndarray) -> list[int | None]:
+    """For each view, how many of its tokens need be shared before a partner is possible."""
+    spare: list[int | None] = [None, None]
+    for view, tokens in _views(shingles):
+        spare[view] = len(tokens) - int(may_lack(len(shingles))) - 1
+    return spare
 
 
 def _members(batches):
@@ -88,6 +111,7 @@ def _members(batches):
         yield pd.DataFrame({
             "doc_id": batch["doc_id"].astype("Int64"), "text_id": batch["text_id"],
             "n_shingles": [len(s) for s in sets], "node": [set_id(s) for s in sets],
+            "spare": [_spare(s) for s in sets],
         })
 
 
@@ -97,46 +121,38 @@ def _deal_shingles(parts: int):
     def deal(batches):
         seen: set[int] = set()
         for batch in batches:
-            nodes, sizes, tokens = [], [], []
+            nodes, tokens = [], []
             for text in batch["text"]:
                 shingles = shingle_set(text)
                 node = set_id(shingles)
                 if not len(shingles) or node in seen:
                     continue
                 seen.add(node)
-                if len(shingles) <= HALVED * 4 // 3 + 1:
-                    tokens.append(mixed(shingles))
-                    nodes.append(node)
-                    sizes.append(len(shingles))
-                if len(shingles) >= HALVED:
-                    tokens.append(shingles[shingles < 1 << 63] * np.uint64(2))
-                    nodes.append(node + 1)
-                    sizes.append(len(shingles))
+                for view, own in _views(shingles):
+                    nodes.append(node + view)
+                    tokens.append(own)
             if not nodes:
                 continue
-            lengths = [len(t) for t in tokens]
             token = np.concatenate(tokens)
-            zero = np.zeros(len(token), np.uint32)
             yield _packed(
                 ((token >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32),
-                np.repeat(np.array(nodes, np.int64).view(np.uint64), lengths),
-                np.repeat(np.array(sizes, np.uint32), lengths), zero,
+                np.repeat(np.array(nodes, np.int64).view(np.uint64), [len(t) for t in tokens]),
                 # within its range, a shingle is known by 32 well-mixed bits
-                mixed(token) & np.uint64(0xFFFFFFFF), zero,
+                mixed(token) & np.uint64(0xFFFFFFFF),
             )
 
     return deal
 
 
 def _unpacked(rows: pd.DataFrame):
-    """(distinct nodes, their sizes, token and node number of every distinct entry)."""
-    nodes, counts = _u64(rows["nodes"]), _u32(rows["counts"])
-    distinct, first, number = np.unique(nodes, return_index=True, return_inverse=True)
+    """(distinct nodes, then token and node number of every distinct entry)."""
+    counts = np.frombuffer(b"".join(rows["counts"]), np.uint8)
+    distinct, number = np.unique(_u64(rows["nodes"]), return_inverse=True)
     key = (_u32(rows["tokens"]).astype(np.uint64) << np.uint64(32)) | np.repeat(
         number.astype(np.uint64), counts
     )
     key = np.unique(key)  # a set that several tasks dealt out comes repeatedly
-    return (distinct, _u32(rows["sizes"])[first], (key >> np.uint64(32)).astype(np.uint32),
+    return (distinct, (key >> np.uint64(32)).astype(np.uint32),
             (key & np.uint64(0xFFFFFFFF)).astype(np.int64))
 
 
@@ -145,54 +161,53 @@ def _runs(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(token)))
 
 
-def _count_sharing(parts: int):
-    """For each set of a range: how many shingles are its own, and how common the others are."""
+def _find_shared(parts: int):
+    """The shingles of a range that several sets have, dealt out by set."""
 
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        part = int(rows["part"].iloc[0])
-        nodes, sizes, token, number = _unpacked(rows)
-        first, length = _runs(token)
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes, token, number = _unpacked(rows)
+        _, length = _runs(token)
         df = np.repeat(length, length)
-        own = np.bincount(number[df == 1], minlength=len(nodes))
-        # A set without shared shingles here still reports its own: token 0, df 0.
         shared = df > 1
-        idle = np.setdiff1d(np.arange(len(nodes)), number[shared])
-        number = np.r_[number[shared], idle]
-        found = _packed(
-            nodes[number] % np.uint64(parts), nodes[number], sizes[number], own[number],
-            np.r_[token[shared], np.zeros(len(idle), np.uint32)],
-            np.r_[df[shared], np.zeros(len(idle), np.int64)],
-        )
-        found["df"] = [d or bytes(len(t)) for d, t in zip(found["df"], found["tokens"])]
-        return found.assign(origin=part)
+        node = nodes[number[shared]]
+        # One byte of rarity orders the shingles alike for all sets.
+        rarity = np.minimum(255, 8 * np.log2(df[shared]))
+        return _packed(
+            (node >> np.uint64(1)) % np.uint64(parts), node, token[shared], rarity
+        ).assign(origin=int(rows["part"].iloc[0]))
+
+    return find
 
-    return count
 
+def _rarest(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """The rarest shingles of each set that may have a partner, dealt out by range again.
 
-def _rarest(rows: pd.DataFrame) -> pd.DataFrame:
-    """The rarest shingles of each set that may have a partner, dealt out by range again."""
-    nodes, counts = _u64(rows["nodes"]), _u32(rows["counts"])
-    distinct, first, number = np.unique(nodes, return_index=True, return_inverse=True)
-    size = _u32(rows["sizes"])[first].astype(np.int64)
-    own = np.bincount(number, _u32(rows["own"]), len(distinct)).astype(np.int64)
-    room = may_lack(size) + 1 - own
+    A set's own shingles are the rarest of all and lead to nobody, so only as
+    many shared ones count as exceed its ``spare``.
+    """
+    counts = np.frombuffer(b"".join(rows["counts"]), np.uint8)
+    distinct, number = np.unique(_u64(rows["nodes"]), return_inverse=True)
     entry = np.repeat(number, counts)
-    origin = np.repeat(rows["origin"].to_numpy(), [len(t) // 4 for t in rows["tokens"]])
-    token, df = _u32(rows["tokens"]), _u32(rows["df"])
-    keep = (df > 0) & (room[entry] > 0)
-    entry, origin, token, df = entry[keep], origin[keep], token[keep], df[keep]
-    order = np.lexsort((token, origin, df, entry))
+    origin = np.repeat(rows["origin"].to_numpy(np.int64), [len(r) for r in rows["rarity"]])
+    token, rarity = _u32(rows["tokens"]), np.frombuffer(b"".join(rows["rarity"]), np.uint8)
+    known = known.sort_values("node")
+    names = known["node"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(names)
+    at = order[np.minimum(np.searchsorted(names[order], distinct), len(names) - 1)] if len(
+        names) else np.empty(0, int)
+    room = np.bincount(entry, minlength=len(distinct)) - known["spare"].to_numpy(np.int64)[at]
+    keep = room[entry] > 0
+    entry, origin, token, rarity = entry[keep], origin[keep], token[keep], rarity[keep]
+    order = np.lexsort((token, origin, rarity, entry))
     entry, origin, token = entry[order], origin[order], token[order]
     start, length = _runs(entry)
-    rank = np.arange(len(entry)) - np.repeat(start, length)
-    keep = rank < room[entry]
-    entry, zero = entry[keep], np.zeros(int(keep.sum()), np.uint32)
-    return _packed(origin[keep], distinct[entry], size[entry], zero, token[keep], zero)
+    keep = np.arange(len(entry)) - np.repeat(start, length) < room[entry]
+    return _packed(origin[keep], distinct[entry[keep]], token[keep])
 
 
 def _lead(rows: pd.DataFrame) -> pd.DataFrame:
     """Link the sets that share a rare shingle to the smallest of them."""
-    nodes, _, token, number = _unpacked(rows)
+    nodes, token, number = _unpacked(rows)
     first, length = _runs(token)
     leader = np.repeat(number[first], length)
     pairs = np.unique(np.stack([number, leader], 1)[number != leader], axis=0)
@@ -200,14 +215,25 @@ def _lead(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": whole[pairs[:, 0]], "b": whole[pairs[:, 1]]})
 
 
-def first_regions(docs: DataFrame, n_shingles: int) -> DataFrame:
-    """(node, region) of the sets that may have a partner; partners share a region."""
+def first_regions(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, region) of the sets that may have a partner; partners share a region.
+
+    ``nodes`` has (node, n, spare) for every distinct set.
+    """
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shingles = nodes.agg(F.sum("n")).first()[0] or 0
     parts = max(width, math.ceil(n_shingles / TASK_SHINGLES))
-    dealt = docs.select("text").mapInPandas(_deal_shingles(parts), PACKED)
+    views = nodes.select("node", F.posexplode("spare").alias("view", "spare")).select(
+        F.shiftrightunsigned("node", 1).alias("half"), (F.col("node") + F.col("view")).alias("node"),
+        "spare",
+    ).where("spare IS NOT NULL").select(
+        (F.col("half") % parts).cast("int").alias("part"), "node", "spare")
+    shared = (
+        docs.select("text").mapInPandas(_deal_shingles(parts), PACKED)
+        .groupBy("part").applyInPandas(_find_shared(parts), f"{PACKED}, origin int")
+    )
     links = (
-        dealt.groupBy("part").applyInPandas(_count_sharing(parts), f"{PACKED}, origin int")
-        .groupBy("part").applyInPandas(_rarest, PACKED)
+        shared.groupBy("part").cogroup(views.groupBy("part")).applyInPandas(_rarest, PACKED)
         .groupBy("part").applyInPandas(_lead, "a long, b long")
         .distinct()
     )
@@ -417,16 +443,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     members = stored(
         docs.withColumn("text_id", F.xxhash64("text"))
-        .mapInPandas(_members, "doc_id long, text_id long, n_shingles long, node long"),
+        .mapInPandas(_members, "doc_id long, text_id long, n_shingles long, node long, "
+                     "spare array<long>"),
         "members",
     )
     by_node = stored(
         members.where("n_shingles > 0").groupBy("node")
-        .agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n")),
+        .agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n"),
+             F.first("spare").alias("spare")),
         "nodes",
     )
-    n_shingles = by_node.agg(F.sum("n")).first()[0] or 0
-    regions = first_regions(docs, n_shingles)
+    regions = first_regions(docs, by_node)
     components = connected_components(join_regions(region_sets(docs, regions)))
     smallest = stored(
         by_node.join(components, "node").groupBy("component").agg(F.min("first").alias("smallest")),
