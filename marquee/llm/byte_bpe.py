@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.common import unused, without
+from marquee.llm.common import few_at_a_time, unused, without
 
 # The split pattern published with the rank files.
 PATTERN = (
@@ -60,10 +60,11 @@ def _encoder(spark, ranks: bytes):
         encoding = _encoding(shared.value)
         ids = [
             np.array(encoding.encode_ordinary(text or ""), dtype=np.int32)
-            for text in texts.to_pylist()
+            for text in few_at_a_time(texts)
         ]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
+        del ids
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
     return encode_texts
@@ -188,6 +189,6 @@ def decode(tokens: DataFrame, ranks: bytes | None = None) -> DataFrame:
     @F.arrow_udf("binary")
     def decode_ids(ids: pa.Array) -> pa.Array:
         encoding = _encoding(shared.value)
-        return pa.array([encoding.decode_bytes(x or []) for x in ids.to_pylist()], pa.binary())
+        return pa.array([encoding.decode_bytes(x or []) for x in few_at_a_time(ids)], pa.binary())
 
     return without(tokens, "decoded").withColumn("decoded", decode_ids("tokens"))

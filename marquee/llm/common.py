@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +54,9 @@ def ascii_lower(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     plain = F.octet_length(text) == F.char_length(text)
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
+
+
+def few_at_a_time(values: pa.Array, n: int = 256) -> Iterator:
+    """The values of an Arrow batch as Python objects, of which few exist at once."""
+    for lo in range(0, len(values), n):
+        yield from values.slice(lo, n).to_pylist()

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from marquee.llm.common import stored, unused, without
+from marquee.llm.common import few_at_a_time, stored, unused, without
 from marquee.operators.relational import with_small
 
 # A class needs so many pages of its host to be told from chance.
@@ -182,7 +182,7 @@ def constant_texts(template: DataFrame) -> DataFrame:
 def main_text(pages: pa.Array, constants: pa.Array) -> pa.Array:
     """What a page's blocks say beside its template; ``constants`` as ``place|text``."""
     found = []
-    for page, constant in zip(pages.to_pylist(), constants.to_pylist()):
+    for page, constant in zip(few_at_a_time(pages), few_at_a_time(constants)):
         blocks, _ = parse(page)
         kept = [b.text for b in blocks if b.in_main and not b.aside]
         if not kept:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import stored, unused, without
+from marquee.llm.common import few_at_a_time, stored, unused, without
 
 MAX_LABELLED = 20_000
 GROUPS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'-", b"!?", b"|", b"#$%&*@^~_=+<>\\/[]{}()"]
@@ -72,7 +72,7 @@ def learn(
 
     @F.arrow_udf("array<double>")
     def extract(texts: pa.Array) -> pa.Array:
-        return pa.array([text_features(t) for t in texts.to_pylist()], pa.list_(pa.float64()))
+        return pa.array([text_features(t) for t in few_at_a_time(texts)], pa.list_(pa.float64()))
 
     rows = (
         docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -125,7 +125,7 @@ def score_sites(
     @F.arrow_udf("double")
     def classify(texts: pa.Array) -> pa.Array:
         w = shared.value
-        margins = [float(text_features(t) @ w[:-1] + w[-1]) for t in texts.to_pylist()]
+        margins = [float(text_features(t) @ w[:-1] + w[-1]) for t in few_at_a_time(texts)]
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(margins, float), -30, 30))), pa.float64())
 
     rows = docs.withColumns({

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import stored, without
+from marquee.llm.common import few_at_a_time, stored, without
 
 BUCKETS = 1 << 18
 MAX_LABELLED = 20_000
@@ -71,8 +71,9 @@ def _bucket(a, b, c):
 def _count_characters(batches):
     """Counts of trigrams, of their contexts and of bigrams in a task's texts."""
     total = np.zeros(BUCKETS, np.int64)
-    for batch in batches:
-        text = " ".join(["", *batch["text"].dropna(), ""]).lower()
+    texts = (batch["text"].iloc[i : i + 100] for batch in batches for i in range(0, len(batch), 100))
+    for some in texts:
+        text = " ".join(["", *some.dropna(), ""]).lower()
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         for lo in range(0, len(codes), 1 << 20):
             part = _letters()[codes[lo : lo + (1 << 20) + 2] & 0xFFFF].astype(np.uint64)
@@ -80,7 +81,7 @@ def _count_characters(batches):
             a, b, c = part[:-2], part[1:-1], part[2:]
             zero = np.uint64(0)
             for gram in ((a, b, c), (a, b, zero), (zero, b, c), (zero, zero, c)):
-                total += np.bincount(_bucket(*gram).astype(np.int64), minlength=BUCKETS)
+                np.add.at(total, _bucket(*gram).astype(np.int64), 1)
     used = np.flatnonzero(total)
     yield pd.DataFrame({"bucket": used, "n": total[used]})
 
@@ -146,7 +147,7 @@ class Restorer:
     """Finds the words of a text, those behind disguised spans included."""
 
     def __init__(self, model: np.ndarray):
-        self.restored = lru_cache(maxsize=100_000)(lambda span: restore(model, span))
+        self.restored = lru_cache(maxsize=20_000)(lambda span: restore(model, span))
 
     def words(self, text: str | None) -> set[str]:
         text = (text or "").lower()
@@ -284,7 +285,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
         margins = [
             known.intercept
             + sum(weights[f] for f in features(restorer.words(t)) & weights.keys())
-            for t in texts.to_pylist()
+            for t in few_at_a_time(texts)
         ]
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(margins, float), -30, 30))), pa.float64())
 
