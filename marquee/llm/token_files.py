@@ -54,13 +54,17 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         words = (text or "").replace("\n", " ").split(" ")
-        new = list(set(words) - self.known.keys())
+        new = [w for w in set(words) if w not in self.known]
         if new:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            # One call for all new words; each id's place tells whose it is.
+            found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
+            ids = np.array(found.ids, self.dtype)
+            begins = np.cumsum([0, *(len(w) + 1 for w in new)])
+            cuts = np.searchsorted(np.array([o[0] for o in found.offsets], np.int64), begins)
             self.known.update(
-                (w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(new, found)
+                (w, ids[lo:hi].tobytes()) for w, lo, hi in zip(new, cuts, cuts[1:])
             )
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype)
 
