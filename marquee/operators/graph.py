@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 from marquee.operators.relational import BROADCAST_MAX_ROWS, checkpointed
 
-# Safety net against a traversal that cannot converge.  Reaching it raises
-# instead of returning a partial answer.
-MAX_ROUNDS = 10_000
-
 
 def _parts(df: DataFrame) -> int:
     """Partition count for checkpointed graph state: the session's shuffle width.
@@ -77,8 +73,6 @@ def co_star_hops(credits: DataFrame, source: str) -> DataFrame:
     level = 0
     while n_frontier > 0:
         level += 1
-        if level > MAX_ROUNDS:
-            raise RuntimeError("co-star search did not finish")
         titles = _fixed(
             _semi(edges, frontier, "nconst", n_frontier)
             .select("tconst")
@@ -134,7 +128,7 @@ def co_star_components(credits: DataFrame) -> DataFrame:
     labels = _fixed(
         edges.select("nconst").distinct().withColumn("component", F.col("nconst")), "nconst"
     )
-    for _ in range(MAX_ROUNDS):
+    while True:
         title_labels = (
             edges.join(labels, "nconst", "inner")
             .groupBy("tconst")
@@ -155,4 +149,3 @@ def co_star_components(credits: DataFrame) -> DataFrame:
         labels = step.select("nconst", "component")
         if step.where(F.col("changed")).isEmpty():
             return labels
-    raise RuntimeError("co-star components did not converge")
