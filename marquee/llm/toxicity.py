@@ -281,10 +281,10 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
     def probability(texts: pa.Array) -> pa.Array:
         known = shared.value
         restorer = Restorer(known.characters)
-        weights = known.weights
+        weights, telling = known.weights, frozenset(known.weights)
         margins = [
             known.intercept
-            + sum(weights[f] for f in features(restorer.words(t)) & weights.keys())
+            + sum(weights[f] for f in features(restorer.words(t)) & telling)
             for t in few_at_a_time(texts)
         ]
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(margins, float), -30, 30))), pa.float64())
