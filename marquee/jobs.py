@@ -263,7 +263,11 @@ def curated_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.describe_tables(spark, load_catalogue(spark, folder).tables())
+    """Columns and types as stored, so that a table loaded wrongly shows."""
+    names = load_catalogue(spark, folder).tables()
+    return quality.describe_tables(
+        spark, {n: spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet") for n in names}
+    )
 
 
 def preview_title_basics(spark: SparkSession, folder: str) -> DataFrame:
