@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -62,6 +63,41 @@ def _letters() -> np.ndarray:
     return np.where(is_letter, codes, 32).astype(np.uint32)
 
 
+SEPARATOR, SIGN, LETTER = 1, 2, 4
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """What each 16-bit character code may be; the last one stands for all above."""
+    kinds = np.array([LETTER if WORD.match(chr(c)) else 0 for c in range(1 << 16)], np.uint8)
+    kinds[[ord(c) for c in SEPARATORS]] |= SEPARATOR
+    kinds[[ord(c) for c in LOOKALIKES]] |= SIGN
+    kinds[-1] = LETTER
+    return kinds
+
+
+def look(text: str) -> tuple[set[str], bool, bool]:
+    """The plain words of a text, and whether it may have disguised or stretched ones.
+
+    A disguised span has a look-alike in front of a letter, or three separators
+    with one character between each; a stretched word has a letter three times
+    in a row.  Few texts do, so this quick look spares most the search for spans.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _kinds()[np.minimum(codes, 0xFFFF)]
+    letter = (kinds & LETTER).astype(bool)
+    if (codes >= 0xFFFF).any():
+        words = set(WORD.findall(text))
+    else:
+        spaced = np.where(letter, codes, np.uint32(32)).tobytes()
+        words = set(spaced.decode("utf-32-le", "surrogatepass").split())
+    replaced = (kinds[:-1] & SIGN).astype(bool) & letter[1:]
+    apart = kinds[:-4] & kinds[2:-2] & kinds[4:] & SEPARATOR
+    same = codes[1:] == codes[:-1]
+    stretched = same[1:] & same[:-1] & letter[2:]
+    return words, bool(replaced.any() or apart.any()), bool(stretched.any())
+
+
 def _bucket(a, b, c):
     """Bucket of the trigram abc; 0 stands for "any", giving shorter contexts."""
     mixed = (a * 0x9E3779B1 ^ b * 0x85EBCA77 ^ c * 0xC2B2AE3D) & 0xFFFFFFFF
@@ -151,9 +187,9 @@ class Restorer:
 
     def words(self, text: str | None) -> set[str]:
         text = (text or "").lower()
-        words = set(WORD.findall(text))
-        spans = {m.group() for m in DISGUISED.finditer(text)}
-        if TRIPLED.search(text):
+        words, disguised, stretched = look(text)
+        spans = {m.group() for m in DISGUISED.finditer(text)} if disguised else set()
+        if stretched:
             spans.update(w for w in words if len(w) <= 64 and TRIPLED.search(w))
         for span in spans:
             words.update(self.restored(span).split())
@@ -165,6 +201,25 @@ def features(words: set[str]) -> set[str]:
     return words.union(*({f"{w[:n]}~" for w in words if len(w) >= n} for n in PREFIXES))
 
 
+class Telling:
+    """Picks those of a set of words' features that are among a few known ones."""
+
+    def __init__(self, known: Iterable[str]):
+        self.known = frozenset(known)
+        self.beginnings = {
+            n: frozenset(f[:-1] for f in self.known if f[-1] == "~" and len(f) == n + 1)
+            for n in sorted(PREFIXES, reverse=True)
+        }
+
+    def features(self, words: set[str]) -> set[str]:
+        found = words & self.known
+        for n, telling in self.beginnings.items():
+            # Longer words were cut down to the beginnings looked at before.
+            words = {w[:n] for w in words}
+            found |= {f"{w}~" for w in words & telling}
+        return found
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """What scoring needs: the character counts, feature weights and intercept."""
@@ -281,10 +336,10 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
     def probability(texts: pa.Array) -> pa.Array:
         known = shared.value
         restorer = Restorer(known.characters)
-        weights, telling = known.weights, frozenset(known.weights)
+        telling = Telling(known.weights)
         margins = [
             known.intercept
-            + sum(weights[f] for f in features(restorer.words(t)) & telling)
+            + math.fsum(known.weights[f] for f in telling.features(restorer.words(t)))
             for t in few_at_a_time(texts)
         ]
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(margins, float), -30, 30))), pa.float64())

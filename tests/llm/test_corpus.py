@@ -212,3 +212,20 @@ def test_site_scores(spark, none):
     found = site_quality.score_sites(table, weights, F.col("host"), F.col("path")).collect()
     assert all(r.kept == (r.quality == 1) for r in found)
     assert site_quality.score_sites(none, weights, F.col("lang"), F.col("source")).count() == 0
+
+
+def test_quick_look_finds_what_the_patterns_find():
+    # Made-up texts with disguised, stretched and unusual characters.
+    texts = ["", "a", "ab c", "1d10t x", "so s t u p i d!", "s.t.u.p.i.d", "mooo ron", "½x ²y été",
+             "tail 𝒜bc", "a_b_c_d_e", "(word) 10 20 30", "€uro..... - - - -", "plain words only"]
+    for text in texts:
+        words, disguised, stretched = toxicity.look(text)
+        assert words == set(toxicity.WORD.findall(text))
+        assert disguised or not toxicity.DISGUISED.search(text)
+        assert stretched == bool(toxicity.TRIPLED.search(text))
+
+
+def test_telling_features_are_the_known_ones_among_all():
+    words = {"ab", "abc", "abcd", "abcdefgh", "xyzzyxyzzy"}
+    known = {"abc", "abc~", "abcdefg~", "xyz~", "ab~", "other"}
+    assert toxicity.Telling(known).features(words) == toxicity.features(words) & known
