@@ -5,10 +5,9 @@ traversals never build person pairs: they walk the bipartite graph of
 (title, person) memberships instead, person -> title -> person, which has
 one edge per distinct credit rather than one per pair of cast members.
 
-Each round is a pair of joins and aggregations; the driver only keeps the
-round counter and a convergence test.  Every round's state is checkpointed
-to the shared folder, which cuts the lineage so a lost executor recomputes
-one round, not the whole traversal.
+The driver only keeps the round counter and a convergence test.  What a round
+found is written to the shared folder, which cuts the lineage: a lost executor
+recomputes one round, not the whole traversal.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.catalog import fresh_folder
 from marquee.operators.relational import BROADCAST_MAX_ROWS, checkpointed
 
 
@@ -55,46 +55,46 @@ def _semi(edges: DataFrame, keys: DataFrame, on: str, n_keys: int) -> DataFrame:
 def co_star_hops(credits: DataFrame, source: str) -> DataFrame:
     """Least number of co-star links from ``source`` to every reachable person.
 
-    Breadth-first search: each round expands the newest frontier of people
-    to their titles not yet reached, then to the people on those titles not
-    yet visited.  Repeated credits do not change distances.
+    Breadth-first search: each round goes from the newest people to their
+    titles and on to the people on those.  What is next to a level lies in the
+    level before it, in itself or in the next one, so leaving out the newest
+    titles and people is enough to find new ones.  A round writes its own
+    people and titles, never those of earlier rounds; all levels are read
+    together at the end.  Repeated credits do not change distances.
     """
     edges = memberships(credits)
     spark = edges.sparkSession
-    visited = _fixed(
-        edges.where(F.col("nconst") == F.lit(source))
-        .select("nconst")
-        .distinct()
-        .withColumn("hops", F.lit(0)),
-        "nconst",
-    )
-    seen_titles = spark.createDataFrame([], "tconst string")
-    frontier, n_frontier = visited.select("nconst"), visited.count()
+    folder = fresh_folder(spark, "co-star-hops")
+
+    def written(found: DataFrame, kind: str, level: int) -> tuple[DataFrame, int]:
+        path = f"{folder}/{kind}/hops={level}"
+        found.write.parquet(path)
+        level_rows = spark.read.schema(found.schema).parquet(path)
+        return level_rows, level_rows.count()
+
+    start = edges.where(F.col("nconst") == F.lit(source)).select("nconst").distinct()
+    people, n_people = written(start, "people", 0)
+    titles = spark.createDataFrame([], "tconst string")
     level = 0
-    while n_frontier > 0:
+    while n_people > 0:
         level += 1
-        titles = _fixed(
-            _semi(edges, frontier, "nconst", n_frontier)
+        titles, n_titles = written(
+            _semi(edges, people, "nconst", n_people)
             .select("tconst")
             .distinct()
-            .join(seen_titles, "tconst", "left_anti"),
-            "tconst",
+            .join(titles, "tconst", "left_anti"),
+            "titles",
+            level,
         )
-        n_titles = titles.count()
-        if n_titles == 0:
-            break
-        people = _fixed(
+        people, n_people = written(
             _semi(edges, titles, "tconst", n_titles)
             .select("nconst")
             .distinct()
-            .join(visited, "nconst", "left_anti"),
-            "nconst",
+            .join(people, "nconst", "left_anti"),
+            "people",
+            level,
         )
-        n_frontier = people.count()
-        seen_titles = _fixed(seen_titles.unionByName(titles), "tconst")
-        visited = _fixed(visited.unionByName(people.withColumn("hops", F.lit(level))), "nconst")
-        frontier = people
-    return visited.select("nconst", F.col("hops").cast("int").alias("hops"))
+    return spark.read.schema("nconst string, hops int").parquet(f"{folder}/people")
 
 
 def _jump(labels: DataFrame) -> DataFrame:
@@ -103,20 +103,22 @@ def _jump(labels: DataFrame) -> DataFrame:
     A label is always a person of the same component, so its label is too;
     taking it lets a label travel along a chain of earlier hand-overs in one
     step (pointer jumping), and long paths converge in far fewer rounds than
-    their length.  The giant component makes one label a hot join key; the
-    other side has a single row per key, which adaptive execution splits.
+    their length.  ``labels`` must be a written table: then both sides of the
+    join come straight from a shuffle, and adaptive execution can split the
+    label of a giant component.
     """
     parents = labels.select(
-        F.col("nconst").alias("_label"), F.col("component").alias("_parent")
+        F.col("person").alias("component"), F.col("component").alias("parent")
     )
-    return labels.join(parents, labels["component"] == parents["_label"], "left").select(
-        "nconst", F.least("component", F.coalesce("_parent", "component")).alias("component")
+    return labels.join(parents, "component").select(
+        "person", F.least("component", "parent").alias("component"), "previous"
     )
 
 
 def co_star_components(credits: DataFrame) -> DataFrame:
     """Label every performer with the smallest nconst of their component.
 
+    People are numbered in the order of their ids, so that labels are numbers.
     Min-label propagation over the bipartite graph: a title takes the least
     label of its cast, a person the least label of their titles, then the
     label of that label.  A round moves labels at least one co-star link
@@ -124,28 +126,35 @@ def co_star_components(credits: DataFrame) -> DataFrame:
     every component carries one label, its smallest id.  A person without
     co-stars keeps their own id.
     """
-    edges = memberships(credits)
-    labels = _fixed(
-        edges.select("nconst").distinct().withColumn("component", F.col("nconst")), "nconst"
+    named = memberships(credits)
+    people = checkpointed(
+        named.select("nconst").distinct().orderBy("nconst")
+        .withColumn("person", F.monotonically_increasing_id())
     )
-    while True:
+    edges = _fixed(named.join(people, "nconst").select("tconst", "person"), "tconst")
+    labels = people.select("person", F.col("person").alias("component"))
+    changed = True
+    while changed:
         title_labels = (
-            edges.join(labels, "nconst", "inner")
+            edges.join(labels, "person")
             .groupBy("tconst")
             .agg(F.min("component").alias("title_component"))
         )
-        proposed = (
-            edges.join(title_labels, "tconst", "inner")
-            .groupBy("nconst")
+        proposed = _fixed(
+            edges.join(title_labels, "tconst")
+            .groupBy("person")
             .agg(F.min("title_component").alias("component"))
+            .join(labels.withColumnRenamed("component", "previous"), "person"),
+            "person",
         )
-        step = _fixed(
-            _jump(proposed)
-            .join(labels.withColumnRenamed("component", "previous"), "nconst", "inner")
-            .withColumn("changed", F.col("component") < F.col("previous"))
-            .drop("previous"),
-            "nconst",
-        )
-        labels = step.select("nconst", "component")
-        if step.where(F.col("changed")).isEmpty():
-            return labels
+        step = _fixed(_jump(proposed), "person")
+        labels = step.select("person", "component")
+        changed = not step.where(F.col("component") < F.col("previous")).isEmpty()
+    names = people.select(
+        F.col("person").alias("component"), F.col("nconst").alias("component_name")
+    )
+    return (
+        labels.join(names, "component")
+        .join(people, "person")
+        .select("nconst", F.col("component_name").alias("component"))
+    )

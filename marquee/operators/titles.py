@@ -23,7 +23,7 @@ def rated(ratings: DataFrame) -> DataFrame:
 
 
 def fixed_ratings(ratings: DataFrame) -> DataFrame:
-    """The repaired ratings table the report jobs read.
+    """A repaired ratings table, for jobs that need one rating per title.
 
     Rows without an id or a rating carry nothing a report can use and are
     dropped; if an id is rated twice, the row with most votes (then the

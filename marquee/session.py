@@ -6,6 +6,8 @@ needs no arguments: ``spark-submit --conf spark.marquee.tables=... ``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 TABLES_KEY = "spark.marquee.tables"
@@ -14,17 +16,24 @@ AS_OF_KEY = "spark.marquee.asOfYear"
 
 # Target bytes per shuffle partition and per file split.
 PARTITION_BYTES = 256 * 1024 * 1024
+# Share of the input's bytes that a shuffle moves: jobs shuffle two or three
+# narrow columns of the rows that they keep.
+SHUFFLED_SHARE = 0.05
 
 
-def cluster_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+def cluster_settings(
+    input_bytes: int,
+    partition_bytes: int = PARTITION_BYTES,
+    shuffled_share: float = SHUFFLED_SHARE,
+) -> dict[str, str]:
     """Settings sized for ``input_bytes`` of catalogue data.
 
     The initial shuffle width gives each partition about ``partition_bytes``
-    of input; adaptive execution then coalesces small partitions and splits
-    skewed ones at run time.  Kryo makes checkpoints of iterative jobs
-    cheaper to write and read.
+    of what is shuffled, some 20,000 partitions for 100 TB of input; adaptive
+    execution then coalesces small partitions and splits skewed ones at run
+    time.  Kryo makes checkpoints of iterative jobs cheaper to write and read.
     """
-    partitions = max(200, -(-input_bytes // partition_bytes))
+    partitions = max(200, math.ceil(input_bytes * shuffled_share / partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
