@@ -3,9 +3,12 @@ filters and column pruning reach the scan, group limits before shuffles."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from marquee import jobs
+from marquee.operators.costars import co_star_weights
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
              "BroadcastNestedLoopJoin")
@@ -57,9 +60,38 @@ def test_profile_credits_shuffled_once(spark, data_root):
         final = plan(df).split("== Initial Plan ==")[0]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    lines = [line for line in final.split("\n") if "REPARTITION_BY_COL" in line]
-    fresh = [line for line in lines if "ReusedExchange" not in line]
-    assert len(fresh) == 1 and len(lines) >= 4
+    lines = final.split("\n")
+    scans = [x for x in lines if "FileScan parquet" in x and "title_principals" in x]
+    counted = [x for x in lines if re.search(r"Exchange hashpartitioning\(tconst#\d+, nconst#", x)]
+    fresh = [x for x in counted if "ReusedExchange" not in x]
+    reused = [x for x in lines if "ReusedExchange" in x]
+    assert len(scans) == 1 and len(fresh) == 1 and len(reused) >= 3
+
+
+def test_very_large_cast_is_split_and_exact(spark):
+    """One made-up title with 600 people beside many titles with two."""
+    large = spark.range(600).selectExpr("'tt0' AS tconst", "concat('nm', id) AS nconst")
+    small = spark.range(1000).selectExpr(
+        "concat('tt', 1 + id div 2) AS tconst", "concat('nm', id) AS nconst"
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        pairs = co_star_weights(large.unionByName(small))
+        rows = pairs.collect()
+        assert "skew=true" in plan(pairs)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert len(rows) == len(set(rows)) == 600 * 599 + 500 * 2
+    assert {r.weight for r in rows} == {1}
 
 
 def test_partitioned_copy_prunes_years(spark, data_root, scratch):
