@@ -11,7 +11,9 @@ end in a sequence, with the place behind their last token.
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from collections.abc import Collection
 from functools import lru_cache
 from pathlib import Path
 
@@ -30,6 +32,9 @@ BATCH_ROWS = 64
 END_ID = 2
 # Encoded words that a task remembers.
 REMEMBERED = 400_000
+# Marks that may join a small letter into one character, but not its capital.
+MARKS = re.compile("[\u0300-\u036f]")
+STOPS = ".,;:!?"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -40,8 +45,9 @@ def read_tokenizer(path: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts word by word and remembers the words.
 
-    This tokenizer drops white space and never merges across it, so a text's
-    ids are those of its space-separated parts in a row.
+    This tokenizer drops white space and case and never merges across words or
+    from a letter to a stop, so a text's ids are those of its space-separated
+    parts in a row, and a part's ids those of its word and its stops.
     """
 
     def __init__(self, tokenizer: str, dtype: np.dtype):
@@ -49,25 +55,50 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
         self.dtype = dtype
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
-        words = (text or "").replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
+        text = text or ""
+        if not MARKS.search(text):
+            # Lower-cases A-Z alone; the tokenizer does the rest.
+            text = text.encode().lower().decode()
+        words = text.replace("\n", " ").split(" ")
+        new = set(words).difference(self.known)
         if new:
             if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, list(set(words))
-            # One call for all new words; each id's place tells whose it is.
-            found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-            ids = np.array(found.ids, self.dtype)
-            begins = np.cumsum([0, *(len(w) + 1 for w in new)])
-            cuts = np.searchsorted(np.array([o[0] for o in found.offsets], np.int64), begins)
-            self.known.update(
-                (w, ids[lo:hi].tobytes()) for w, lo, hi in zip(new, cuts, cuts[1:])
-            )
+                self.known, new = {}, set(words)
+            self._learn(new)
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype)
 
+    def _learn(self, new: set[str]) -> None:
+        stopped = {}
+        for word in new:
+            if word[-1:] in STOPS and (bare := word.rstrip(STOPS))[-1:].lower().isalnum():
+                stopped[word] = bare, word[len(bare):]
+        parts = new.difference(stopped).union(*stopped.values()).difference(self.known)
+        # Small letters alone are one piece to the tokenizer: its model can take them as they are.
+        plain = [p for p in parts if p.isascii() and p.isalpha() and p.islower()]
+        ids, cuts = [], [0]
+        for part in plain:
+            ids += [t.id for t in self.model.tokenize(part)]
+            cuts.append(len(ids))
+        self._remember(plain, ids, cuts)
+        if others := parts.difference(plain):
+            # One call for all of them; each id's place tells whose it is.
+            found = self.tokenizer.encode(" ".join(others), add_special_tokens=False)
+            begins = np.cumsum([0, *(len(p) + 1 for p in others)])
+            cuts = np.searchsorted(np.array([o[0] for o in found.offsets], np.int64), begins)
+            self._remember(others, found.ids, cuts.tolist())
+        for word, (bare, stops) in stopped.items():
+            self.known[word] = self.known[bare] + self.known[stops]
+
+    def _remember(self, words: Collection[str], ids: list[int], cuts: list[int]) -> None:
+        packed, width = np.array(ids, self.dtype).tobytes(), self.dtype.itemsize
+        for word, lo, hi in zip(words, cuts, cuts[1:]):
+            self.known[word] = packed[lo * width : hi * width]
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str, dtype: str) -> WordEncoder:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 
 import numpy as np
 import pytest
@@ -229,3 +230,14 @@ def test_telling_features_are_the_known_ones_among_all():
     words = {"ab", "abc", "abcd", "abcdefgh", "xyzzyxyzzy"}
     known = {"abc", "abc~", "abcdefg~", "xyz~", "ab~", "other"}
     assert toxicity.Telling(known).features(words) == toxicity.features(words) & known
+
+
+def test_word_encoder_equals_the_library():
+    encoder = token_files.WordEncoder(token_files.read_tokenizer(), np.dtype("<u2"))
+    rng = random.Random(5)
+    letters = "aAjJT\u017fK\u0130\u03a3\u03c3's't.,;:!? \n\t\u0331\u0301\u030c\u00e91\u00bd_<|>-\u4e2d "
+    texts = ["", "It's, don't. 'S 'll, a.'s ,',.x", "ΟΔΟΣ. ΟΣ,", "<|endoftext|>. x", "a\r\nb.\tc,"]
+    texts += ["".join(rng.choices(letters, k=rng.randint(1, 40))) for _ in range(5000)]
+    for text in texts:
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text).tolist() == expected, text
