@@ -290,3 +290,24 @@ def titles_of_year(spark: SparkSession, copy: str, year: int) -> DataFrame:
 
 def dump_line_problems(spark: SparkSession, folder: str) -> DataFrame:
     return dumps.dump_line_problems(spark.read.parquet(f"{folder.rstrip('/')}/dump_lines.parquet"))
+
+
+# Charts and filmographies ----------------------------------------------------
+
+
+def weighted_title_charts(spark: SparkSession, folder: str) -> DataFrame:
+    cat = load_catalogue(spark, folder)
+    return titles.weighted_title_charts(cat.basics, cat.ratings)
+
+
+def person_filmographies(spark: SparkSession, folder: str) -> DataFrame:
+    cat = load_catalogue(spark, folder)
+    return people.person_filmographies(cat.principals, cat.names, cat.basics, cat.ratings)
+
+
+def character_portrayals(spark: SparkSession, folder: str) -> DataFrame:
+    return people.character_portrayals(read_table(spark, folder, "title_principals"))
+
+
+def co_star_pair_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return costars.co_star_pair_titles(_credits(spark, folder))

@@ -253,3 +253,59 @@ def actor_decade_activity(credits: DataFrame, basics: DataFrame) -> DataFrame:
     )
     joined = credits.join(decades, "tconst", "inner")
     return count_by(joined, ["nconst", "decade"], "n_credits")
+
+
+def person_filmographies(
+    principals: DataFrame, names: DataFrame, basics: DataFrame, ratings: DataFrame
+) -> DataFrame:
+    """Each title a person worked on, cast or crew, with their categories and roles.
+
+    One row per person and title however many credits there are.  Ids that the
+    other tables lack keep their row, with NULLs.
+    """
+    worked_on = principals.where(F.col("nconst").isNotNull()).groupBy("nconst", "tconst").agg(
+        F.array_sort(F.collect_set("category")).alias("categories"),
+        F.array_sort(F.collect_set("characters")).alias("roles"),
+    )
+    return (
+        worked_on.join(names.select("nconst", "primaryName"), "nconst", "left")
+        .join(basics.select("tconst", "primaryTitle", "titleType", "startYear"), "tconst", "left")
+        .join(ratings.select("tconst", "averageRating"), "tconst", "left")
+        .select(
+            "nconst", "tconst",
+            F.col("primaryName").alias("name"),
+            F.col("primaryTitle").alias("title"),
+            F.col("titleType").alias("title_type"),
+            F.col("startYear").alias("start_year"),
+            F.col("averageRating").alias("rating"),
+            "categories", "roles",
+        )
+    )
+
+
+# A JSON list that holds texts only.
+_SPACE = r"[ \t\n\r]*+"
+_TEXT = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+TEXT_LIST = rf"\A{_SPACE}\[{_SPACE}(?:{_TEXT}{_SPACE}(?:,{_SPACE}{_TEXT}{_SPACE})*+)?\]{_SPACE}\z"
+
+
+def character_portrayals(principals: DataFrame) -> DataFrame:
+    """How many performers have played each character, and in how many titles.
+
+    Names are the items of the credits' role lists, exactly as written; a value
+    that is not a JSON list of texts gives none.
+    """
+    acting = principals.where(
+        is_acting(F.col("category")) & F.col("tconst").isNotNull() & F.col("nconst").isNotNull()
+    )
+    listed = F.when(
+        F.col("characters").rlike(TEXT_LIST), F.from_json("characters", "array<string>")
+    )
+    return (
+        acting.select("nconst", "tconst", F.explode(listed).alias("character"))
+        .groupBy("character")
+        .agg(
+            F.count_distinct("nconst").alias("n_performers"),
+            F.count_distinct("tconst").alias("n_titles"),
+        )
+    )

@@ -26,6 +26,17 @@ def _check(name: str, df: DataFrame) -> DataFrame:
     )
 
 
+def _credits_of_unknown(principals: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """How many credits name a ``key`` that ``known`` lacks.
+
+    Credits are counted per key first, so that a much-credited one is one row
+    of the join.
+    """
+    counts = principals.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
+    unknown = counts.join(known.select(key), key, "left_anti")
+    return unknown.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"))
+
+
 def integrity_checks(
     basics: DataFrame, ratings: DataFrame, principals: DataFrame, names: DataFrame
 ) -> DataFrame:
@@ -45,12 +56,6 @@ def integrity_checks(
         ).alias("c")
     ).select("c.check", "c.n_rows")
     title_ids = basics.select("tconst")
-    unknown_title = principals.where(F.col("tconst").isNotNull()).join(
-        title_ids, "tconst", "left_anti"
-    )
-    unknown_person = principals.where(F.col("nconst").isNotNull()).join(
-        names.select("nconst"), "nconst", "left_anti"
-    )
     # groupBy treats NULLs as equal, so identical rows with NULLs form one group.
     repeated = principals.groupBy(*principals.columns).agg(F.count(F.lit(1)).alias("n"))
     repeated = repeated.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("n_rows")).select(
@@ -58,8 +63,12 @@ def integrity_checks(
     )
     checks = [
         credit_nulls,
-        _check("credit_unknown_title", unknown_title),
-        _check("credit_unknown_person", unknown_person),
+        _credits_of_unknown(principals, basics, "tconst").select(
+            F.lit("credit_unknown_title").alias("check"), "n_rows"
+        ),
+        _credits_of_unknown(principals, names, "nconst").select(
+            F.lit("credit_unknown_person").alias("check"), "n_rows"
+        ),
         repeated,
         _check("rating_null", ratings.where(F.col("averageRating").isNull())),
         _check("rating_unknown_title", ratings.join(title_ids, "tconst", "left_anti")),

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from marquee.functions import decade
 from marquee.operators.relational import (
+    RANK,
     count_by,
     exact_mean,
     require_not_null,
     top_k,
+    top_k_per_group,
     top_one_per_group,
 )
 
@@ -175,3 +177,42 @@ def title_type_summary(basics: DataFrame, ratings: DataFrame) -> DataFrame:
         F.count("rating").alias("n_rated"),
         exact_mean(F.col("rating")).alias("mean_rating"),
     )
+
+
+def weighted_title_charts(
+    basics: DataFrame, ratings: DataFrame, k: int = 250, weight: int = 25_000
+) -> DataFrame:
+    """The ``k`` best titles of each type by vote-weighted rating.
+
+    Every title counts as having ``weight`` more votes at the mean rating of its
+    type, so a few votes cannot put it on top.  Scores are computed in whole
+    numbers and rounded half up to six decimals, which makes ties exact; ties go
+    to the smaller id.  Titles without a type form a group of their own.
+    """
+    rated = (
+        rated_titles(basics, ratings)
+        .where(F.col("averageRating").isNotNull() & (F.col("numVotes") >= 0))
+        .withColumn("tenths", (F.col("averageRating") * 10).cast("decimal(12,0)"))
+    )
+    means = rated.groupBy(F.col("titleType").alias("type")).agg(
+        F.count("*").cast("decimal(12,0)").alias("n"),
+        F.sum("tenths").cast("decimal(18,0)").alias("total"),
+    )
+    votes = "(numVotes + {0}BD)".format(weight)
+    millionths = (
+        f"(200000BD * (numVotes * tenths * n + {weight}BD * total) + n * {votes})"
+        f" div (2BD * n * {votes})"
+    )
+    scored = rated.join(means, F.col("titleType").eqNullSafe(F.col("type"))).withColumn(
+        "millionths", F.expr(millionths)
+    )
+    chart = top_k_per_group(scored, ["titleType"], [F.desc("millionths"), F.asc("tconst")], k)
+    return chart.select(
+        F.col("titleType").alias("title_type"),
+        F.col(RANK).alias("position"),
+        "tconst",
+        F.col("primaryTitle").alias("title"),
+        F.col("averageRating").alias("rating"),
+        F.col("numVotes").alias("votes"),
+        (F.col("millionths") / 1e6).alias("score"),
+    )
