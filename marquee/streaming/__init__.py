@@ -8,10 +8,12 @@ from marquee.streaming.incremental import (
     start_principal_file_loader,
     start_top_genre_per_decade,
 )
+from marquee.streaming.published import newest_table
 
 __all__ = [
     "current_actor_title_count",
     "loaded_principals",
+    "newest_table",
     "start_actor_profiles",
     "start_actor_title_count",
     "start_principal_file_loader",
