@@ -1,11 +1,12 @@
 """Main text of web pages, with the templates of their hosts taken away.
 
 Pages of one host are filled in from a template.  Its parts show in how often
-they occur: tokens (tags with their place in the page, and texts) that share
-one occurrence vector over the host's pages form an equivalence class.  A class
-with enough pages is valid, and it nests in the class of the element around it.
-A text in the class of its own element comes with every instance of it, so it
-belongs to the template; texts that vary are the template's slots.
+they occur: tokens (elements and texts, equal ones told apart by their order on
+the page) that are on the same pages of a host have one occurrence vector and
+form an equivalence class.  A class with enough pages is valid, and it nests in
+the classes of the elements around it.  A text in the class of any element
+around it comes with every instance of that element, so it belongs to the
+template; texts that vary are the template's slots.
 
 Slots in menus, headers, footers, sidebars, notices, adverts, forms and reader
 comments are known by their elements and left out; of a page with an article
@@ -17,7 +18,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -60,39 +63,62 @@ ASIDE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 
 
-@dataclass
+@dataclass(slots=True)
+class Element:
+    """An open container; ``aside`` counts the hints around that it is not the article."""
+
+    tag: str
+    path: str
+    token: int
+    parent: Element | None
+    aside: int
+    in_main: bool
+
+
+@dataclass(slots=True)
 class Block:
     """A run of text between block elements."""
 
     text: str
-    place: str
-    aside: bool
-    in_main: bool
+    token: int
+    element: Element
 
 
-def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
+def _token(*parts: object) -> int:
+    """A 64-bit number for a token, the same on every page."""
+    digest = blake2b("\0".join(map(str, parts)).encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
+def _is_aside(tag: str, names: set[str], in_main: bool) -> bool:
     if tag in ASIDE_ELEMENTS or (tag == "header" and not in_main):
         return True
-    words = {w for name in NAMES.findall(attributes) for w in WORDS.findall(name.lower())}
-    return bool(words & ASIDE_NAMES) and not words & CONTENT_NAMES
+    return bool(names & ASIDE_NAMES) and not names & CONTENT_NAMES
+
 
+def parse(page: str | None) -> tuple[list[Block], list[Element]]:
+    """The page's blocks and containers in order.
 
-def parse(page: str | None) -> tuple[list[Block], dict[str, int]]:
-    """The page's blocks in order, and how often each tag occurs at its place."""
+    Equal texts at one path are told apart by their order on the page, and so
+    are containers with the same names.
+    """
     page = page or ""
     blocks: list[Block] = []
-    tags: dict[str, int] = {"": 1}
-    # (tag, place, aside, in main) of the open containers
-    stack = [("", "", False, False)]
+    root = Element("", "", _token("element", "", "", 1), None, 0, False)
+    elements, stack = [root], [root]
+    seen: Counter[tuple[str, str, str]] = Counter()
     parts: list[str] = []
     at = 0
 
+    def token(kind: str, path: str, name: str) -> int:
+        seen[kind, path, name] += 1
+        return _token(kind, path, name, seen[kind, path, name])
+
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, place, aside, in_main = stack[-1]
-            blocks.append(Block(text, place, aside, in_main))
+            blocks.append(Block(text, token("text", stack[-1].path, text), stack[-1]))
 
     for found in MARKUP.finditer(page):
         parts.append(page[at : found.start()])
@@ -103,26 +129,26 @@ def parse(page: str | None) -> tuple[list[Block], dict[str, int]]:
         if tag not in BLOCKS:
             continue
         end_block()
-        _, place, aside, in_main = stack[-1]
         if found.group(2):
             if tag in CONTAINERS:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
                 if depth:
                     del stack[depth:]
             continue
         if tag in CONTAINERS:
             if tag == "body":
                 del stack[1:]
-                _, place, aside, in_main = stack[0]
-            place = f"{place}/{tag}"[-200:]
-            aside = aside or _is_aside(tag, found.group(4), in_main)
-            stack.append((tag, place, aside, in_main or tag in MAIN))
-            tags[place] = tags.get(place, 0) + 1
-        else:
-            tags[f"{place}/{tag}"] = tags.get(f"{place}/{tag}", 0) + 1
+            around = stack[-1]
+            path = f"{around.path}/{tag}"[-200:]
+            names = {w for name in NAMES.findall(found.group(4)) for w in WORDS.findall(name.lower())}
+            stack.append(Element(
+                tag, path, token("element", path, " ".join(sorted(names))), around,
+                around.aside + _is_aside(tag, names, around.in_main), around.in_main or tag in MAIN,
+            ))
+            elements.append(stack[-1])
     parts.append(page[at:])
     end_block()
-    return blocks, tags
+    return blocks, elements
 
 
 def host_of(url: str):
@@ -135,64 +161,93 @@ def _tokens(batches):
     for batch in batches:
         rows = []
         for host, page, text in zip(batch["host"], batch["page"], batch["html"]):
-            blocks, tags = parse(text)
-            rows += [(host, page, place, None, n) for place, n in tags.items()]
-            texts: dict[tuple[str, str], int] = {}
-            for b in blocks:
-                if not (b.aside or b.in_main):
-                    texts[b.place, b.text] = texts.get((b.place, b.text), 0) + 1
-            rows += [(host, page, place, text, n) for (place, text), n in texts.items()]
-        yield pd.DataFrame(rows, columns=["host", "page", "place", "text", "n"])
+            blocks, elements = parse(text)
+            if blocks:
+                rows += [(host, page, e.token, False, False) for e in elements]
+                rows += [(host, page, b.token, True, not b.element.aside) for b in blocks
+                         if not (b.element.aside or b.element.in_main)]
+        yield pd.DataFrame(rows, columns=["host", "page", "token", "is_text", "is_free"])
 
 
 def templates(pages: DataFrame, url: str = "url", html_column: str = "html",
               min_pages: int = MIN_PAGES) -> DataFrame:
-    """The template of each host: (host, class, place, text, pages).
+    """The template of each host: (host, template), the latter as pairs of token and class.
 
-    ``text`` is NULL for a tag.  Tokens with one ``class`` share their occurrence
-    vector.  Hosts of which every text is alike have no slots and so no texts
-    in their template.
+    Tokens of one class share their occurrence vector; only classes with both
+    texts and elements are kept.  Hosts with fewer than ``min_pages`` pages are
+    left out, and so are those whose pages are all alike, which have no slots.
     """
     tokens = pages.select(
         host_of(url).alias("host"), F.monotonically_increasing_id().alias("page"),
         F.col(html_column).alias("html"),
-    ).mapInPandas(_tokens, "host string, page long, place string, text string, n int")
+    ).mapInPandas(_tokens, "host string, page long, token long, is_text boolean, is_free boolean")
     # Equal vectors have equal sums; a chance match of unequal ones is as likely
     # as a 64-bit hash collision.
-    vector = F.sum(F.xxhash64("page", "n").cast("decimal(38,0)"))
+    vector = F.xxhash64(F.sum(F.xxhash64("page").cast("decimal(38,0)")))
     occurrences = stored(
-        tokens.groupBy("host", "place", "text").agg(vector.alias("class"), F.count("*").alias("pages")),
+        tokens.groupBy("host", "token").agg(
+            vector.alias("class"), F.count("*").alias("pages"),
+            F.bool_or("is_text").alias("is_text"), F.bool_or("is_free").alias("is_free"),
+        ),
         "page-tokens",
     )
-    return occurrences.where(F.col("pages") >= min_pages)
-
-
-def constant_texts(template: DataFrame) -> DataFrame:
-    """(host, constant): the texts, as ``place|text``, that come with every instance of their element."""
-    tags = template.where("text IS NULL").select("host", "place", "class")
-    return (
-        template.where("text IS NOT NULL")
-        .join(tags, ["host", "place", "class"], "left_semi")
+    hosts = (
+        occurrences.groupBy("host")
+        .agg(F.max("pages").alias("pages"), F.min(F.when(F.col("is_free"), F.col("pages"))).alias("rarest"))
+        .where((F.col("pages") >= min_pages) & (F.col("rarest") < F.col("pages")))
+        .select("host")
+    )
+    classes = (
+        occurrences.where(F.col("pages") >= min_pages)
+        .groupBy("host", "class")
+        .agg(F.collect_list("token").alias("tokens"), F.bool_or("is_text").alias("texts"),
+             F.bool_and("is_text").alias("only_texts"))
+        .where("texts AND NOT only_texts")
+        .select("host", "class", F.explode("tokens").alias("token"))
         .groupBy("host")
-        .agg(F.collect_set(F.concat_ws("|", "place", "text")).alias("constant"))
+        .agg(F.collect_list(F.array("token", "class")).alias("template"))
     )
+    empty = F.array().cast("array<array<bigint>>")
+    return hosts.join(classes, "host", "left").withColumn("template", F.coalesce("template", empty))
+
+
+def _is_constant(block: Block, classes: dict[int, int]) -> bool:
+    """Whether a text is in the class of an element around it."""
+    own = classes.get(block.token)
+    element = block.element if own is not None else None
+    while element and classes.get(element.token) != own:
+        element = element.parent
+    return element is not None
+
+
+def _letters(blocks: list[Block]) -> int:
+    return sum(len(b.text) for b in blocks)
+
+
+def choose(blocks: list[Block], template: list[list[int]] | None) -> list[Block]:
+    """Those of a page's blocks that are its main text; ``template`` is None if unknown."""
+    main = [b for b in blocks if b.element.in_main and not b.element.aside]
+    if main:
+        return main
+    if template is None:
+        free = [b for b in blocks if not b.element.aside]
+        main = [b for b in free if b.element.in_main]
+        return main if 2 * _letters(main) >= _letters(free) else free
+    classes = dict(template)
+    slots = [b for b in blocks if not _is_constant(b, classes)]
+    # Elements around a whole page may have telling names too.
+    least = min((b.element.aside for b in slots), default=0)
+    return [b for b in slots if b.element.aside == least]
 
 
 @F.arrow_udf(StringType())
-def main_text(pages: pa.Array, constants: pa.Array) -> pa.Array:
-    """What a page's blocks say beside its template; ``constants`` as ``place|text``."""
-    found = []
-    for page, constant in zip(few_at_a_time(pages), few_at_a_time(constants)):
-        blocks, _ = parse(page)
-        kept = [b.text for b in blocks if b.in_main and not b.aside]
-        if not kept:
-            free = [b for b in blocks if not b.aside]
-            known = set(constant or ())
-            # A page made of nothing but constant texts is an article of its own.
-            kept = [b.text for b in free if f"{b.place}|{b.text}" not in known] or [
-                b.text for b in free]
-        found.append("\n".join(kept))
-    return pa.array(found, pa.string())
+def main_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
+    """What pages say beside the templates of their hosts."""
+    return pa.array(
+        ["\n".join(b.text for b in choose(parse(page)[0], template))
+         for page, template in zip(few_at_a_time(pages), few_at_a_time(templates))],
+        pa.string(),
+    )
 
 
 def extract(pages: DataFrame, url: str = "url", html_column: str = "html") -> DataFrame:
@@ -202,13 +257,13 @@ def extract(pages: DataFrame, url: str = "url", html_column: str = "html") -> Da
     space and character references are decoded.  A NULL or empty page gives an
     empty text.  A column named ``text`` is replaced.
     """
-    constants = constant_texts(templates(pages, url, html_column))
+    known = templates(pages, url, html_column)
     pages = without(pages, "text")
-    host, constant = unused(pages, "_host", "_constant")
+    host, template = unused(pages, "_host", "_template")
     joined = with_small(
         pages.withColumn(host, host_of(url)),
-        constants.select(F.col("host").alias(host), F.col("constant").alias(constant)),
+        known.select(F.col("host").alias(host), F.col("template").alias(template)),
         host, "left",
     )
-    return joined.withColumn("text", main_text(F.col(html_column), F.col(constant))).drop(
-        host, constant)
+    return joined.withColumn("text", main_text(F.col(html_column), F.col(template))).drop(
+        host, template)

@@ -177,6 +177,20 @@ def test_main_text(spark):
     assert text[2] == text[3] == "" and text[10] == "Text 10"
 
 
+def texts_of(spark, pages):
+    """The main texts of made-up pages of one host."""
+    rows = [(i, "http://t.example/", page) for i, page in enumerate(pages)]
+    found = extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_template_among_plain_siblings(spark):
+    # Made up: the menu comes twice, and every other page has a notice.
+    pages = [f"<body><div>Menu</div>{'<div id=n>Note</div>' * (i % 2)}<div>Text {i}</div>"
+             "<div>Copyright</div><div>Menu</div></body>" for i in range(24)]
+    assert texts_of(spark, pages) == [f"Text {i}" for i in range(24)]
+
+
 def test_audit_finds_just_the_damage(spark):
     whole = [("a", i * 70_000, bytearray(b"record %d" % i)) for i in range(60)]
     broken = [r for r in whole if r[1] != 70_000]
