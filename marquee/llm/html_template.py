@@ -8,9 +8,11 @@ the classes of the elements around it.  A text in the class of any element
 around it comes with every instance of that element, so it belongs to the
 template; texts that vary are the template's slots.
 
-Slots in menus, headers, footers, sidebars, notices, adverts, forms and reader
-comments are known by their elements and left out; of a page with an article
-or main element, only what lies in it is taken.  Occurrence vectors are summed
+The slots make up the text of a page.  Names of elements are only a hint: slots
+in menus, headers, footers, sidebars, notices, adverts, forms and reader
+comments are left out, unless a page has no others.  Where a host has too few
+pages to show its template, these names decide, and article and main elements
+that hold most of the text are taken alone.  Occurrence vectors are summed
 up as one number for a token, so a host's pages are never brought together.
 """
 
@@ -164,8 +166,7 @@ def _tokens(batches):
             blocks, elements = parse(text)
             if blocks:
                 rows += [(host, page, e.token, False, False) for e in elements]
-                rows += [(host, page, b.token, True, not b.element.aside) for b in blocks
-                         if not (b.element.aside or b.element.in_main)]
+                rows += [(host, page, b.token, True, not b.element.aside) for b in blocks]
         yield pd.DataFrame(rows, columns=["host", "page", "token", "is_text", "is_free"])
 
 
@@ -191,9 +192,11 @@ def templates(pages: DataFrame, url: str = "url", html_column: str = "html",
         ),
         "page-tokens",
     )
+    # Slots that are left out anyway count only where there are no others.
+    rarest = F.coalesce(*[F.min(F.when(F.col(c), F.col("pages"))) for c in ("is_free", "is_text")])
     hosts = (
         occurrences.groupBy("host")
-        .agg(F.max("pages").alias("pages"), F.min(F.when(F.col("is_free"), F.col("pages"))).alias("rarest"))
+        .agg(F.max("pages").alias("pages"), rarest.alias("rarest"))
         .where((F.col("pages") >= min_pages) & (F.col("rarest") < F.col("pages")))
         .select("host")
     )
@@ -226,9 +229,6 @@ def _letters(blocks: list[Block]) -> int:
 
 def choose(blocks: list[Block], template: list[list[int]] | None) -> list[Block]:
     """Those of a page's blocks that are its main text; ``template`` is None if unknown."""
-    main = [b for b in blocks if b.element.in_main and not b.element.aside]
-    if main:
-        return main
     if template is None:
         free = [b for b in blocks if not b.element.aside]
         main = [b for b in free if b.element.in_main]

@@ -191,6 +191,19 @@ def test_template_among_plain_siblings(spark):
     assert texts_of(spark, pages) == [f"Text {i}" for i in range(24)]
 
 
+def test_template_decides_in_spite_of_element_names(spark):
+    # Made up: texts beside teaser cards, boilerplate in an article, a form around all.
+    cards = [f"<article>Card</article><div>Long text {i}</div>" for i in range(12)]
+    assert texts_of(spark, cards) == [f"Long text {i}" for i in range(12)]
+    inside = [f"<main><p>Share this</p><p>Text {i}</p></main>" for i in range(12)]
+    assert texts_of(spark, inside) == [f"Text {i}" for i in range(12)]
+    form = [f"<form><nav>Menu</nav><p>Text {i}</p></form>" for i in range(12)]
+    assert texts_of(spark, form) == [f"Text {i}" for i in range(12)]
+    # Pages that are all alike, or too few, show no template.
+    assert texts_of(spark, ["<nav>Menu</nav><main>Text</main>"] * 12) == ["Text"] * 12
+    assert texts_of(spark, ["<article>Card</article><div>Long text</div>"]) == ["Card\nLong text"]
+
+
 def test_audit_finds_just_the_damage(spark):
     whole = [("a", i * 70_000, bytearray(b"record %d" % i)) for i in range(60)]
     broken = [r for r in whole if r[1] != 70_000]
