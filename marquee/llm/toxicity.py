@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,8 @@ LOOKALIKES = {
 SEPARATORS = " .-_*~"
 # Log-probabilities of the channel: a letter was replaced, repeated or set apart.
 REPLACED, REPEATED, APART, NEW_WORD = -1.0, -0.5, -0.1, -2.0
+# A look-alike stands for itself: it ends a word, or sets letters apart.
+KEPT = -6.0
 
 WORD = re.compile(r"[^\W\d_]+")
 _SIGN = r"[0-9@$!|+(€]"
@@ -53,6 +56,11 @@ DISGUISED = re.compile(
     rf"|(?<!\w)[^\W_](?:[{re.escape(SEPARATORS)}][\w@$!|+(€]){{3,40}}(?!\w)"
 )
 TRIPLED = re.compile(r"([^\W\d_])\1\1")
+LONG_RUN = re.compile(r"(.)\1{3,}", re.S)
+# What may stand between the letters of one word, and the shortest feature that
+# is looked for across such gaps: ordinary short words would spell shorter ones.
+GAP = r"[\W_]{0,3}"
+SHORTEST = 4
 
 
 @lru_cache(maxsize=1)
@@ -152,11 +160,14 @@ def restore(model: np.ndarray, span: str) -> str:
     """
     paths = {"  ": (0.0, "")}
     before = ""
-    for char in span:
-        if char in SEPARATORS:
+    # No word has a letter four times in a row, so longer runs say no more.
+    for char in LONG_RUN.sub(r"\1\1\1", span):
+        if char in LOOKALIKES:
+            choices = [(x, REPLACED) for x in LOOKALIKES[char]] + [(" ", KEPT)]
+            if not char.isalnum():
+                choices.append(("", KEPT))
+        elif not WORD.match(char):
             choices = [("", APART), (" ", NEW_WORD)]
-        elif char in LOOKALIKES:
-            choices = [(x, REPLACED) for x in LOOKALIKES[char]]
         else:
             choices = [(char, 0.0)]
         if char == before:
@@ -190,7 +201,7 @@ class Restorer:
         words, disguised, stretched = look(text)
         spans = {m.group() for m in DISGUISED.finditer(text)} if disguised else set()
         if stretched:
-            spans.update(w for w in words if len(w) <= 64 and TRIPLED.search(w))
+            spans.update(w for w in words if TRIPLED.search(w))
         for span in spans:
             words.update(self.restored(span).split())
         return words
@@ -220,6 +231,58 @@ class Telling:
         return found
 
 
+def disguises(known: Iterable[str]) -> re.Pattern[str] | None:
+    """A pattern of all spans that may stand for a word with one of these features.
+
+    Each letter may be replaced, repeated and set apart, in any mixture.
+    """
+    apart: dict = {}
+    together: dict = {}
+    for feature in known:
+        word = feature.rstrip("~")
+        node = apart if len(word) >= SHORTEST else together
+        for letter, _ in groupby(word):
+            node = node.setdefault(letter, {})
+        node[""] = {}
+
+    def following(node: dict, between: str, gap: str) -> str:
+        ways = []
+        for letter, rest in sorted(node.items()):
+            signs = {c for c, plain in LOOKALIKES.items() if letter and letter in plain}
+            # A sign that may be the next letter too must not count as a repetition.
+            unclear = {x: n for x, n in rest.items() if x and any(x in LOOKALIKES[c] for c in signs)}
+            clear = {x: n for x, n in rest.items() if x not in unclear}
+            one = f"[{re.escape(letter + ''.join(sorted(signs)))}]"
+            for part, again in ((unclear, re.escape(letter)), (clear, one)):
+                if letter and part:
+                    ways.append(f"(?>{one}(?:{gap}{again})*){following(part, gap, gap)}")
+        if not ways:
+            return ""
+        return f"(?:{between}(?:{'|'.join(ways)})){'?' if '' in node else ''}"
+
+    starts = [following(tree, "", gap) for tree, gap in ((apart, GAP), (together, "")) if tree]
+    if not starts:
+        return None
+    return re.compile(rf"(?<![^\W\d_])(?:{'|'.join(starts)})[\w@$!|+(€]*")
+
+
+class Spotter:
+    """Finds the telling features of texts, those behind disguises included."""
+
+    def __init__(self, model: ToxicityModel):
+        self.telling = Telling(model.weights)
+        self.pattern = disguises(model.weights)
+        self.restored = lru_cache(maxsize=20_000)(lambda span: restore(model.characters, span))
+
+    def features(self, text: str | None) -> set[str]:
+        text = (text or "").lower()
+        words = look(text)[0]
+        if self.pattern:
+            for span in {m.group() for m in self.pattern.finditer(text)}:
+                words.update(WORD.findall(self.restored(span)))
+        return self.telling.features(words)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """What scoring needs: the character counts, feature weights and intercept."""
@@ -333,16 +396,15 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def probability(texts: pa.Array) -> pa.Array:
+    def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
-        restorer = Restorer(known.characters)
-        telling = Telling(known.weights)
-        margins = [
-            known.intercept
-            + math.fsum(known.weights[f] for f in telling.features(restorer.words(t)))
-            for t in few_at_a_time(texts)
-        ]
-        return pa.array(1 / (1 + np.exp(-np.clip(np.array(margins, float), -30, 30))), pa.float64())
+        spotter = Spotter(known)
+        for texts in batches:
+            margins = [
+                known.intercept + math.fsum(known.weights[f] for f in spotter.features(t))
+                for t in few_at_a_time(texts)
+            ]
+            yield pa.array(1 / (1 + np.exp(-np.clip(np.array(margins, float), -30, 30))), pa.float64())
 
     return without(docs, "score", "predicted").withColumn("score", probability(F.col(text))).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")

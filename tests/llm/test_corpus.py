@@ -232,6 +232,34 @@ def test_toxicity_sees_through_disguises(spark):
         1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
 
 
+@pytest.fixture(scope="module")
+def insults(spark):
+    """A model learnt from made-up insults in plain spelling."""
+    rude = ["stupid", "idiot", "useless", "worthless", "trash"]
+    rows = [(2 * i + k, f"the weather is {w} and fine for a guest in the little house {i}", k)
+            for i in range(300) for k, w in enumerate(["warm", rude[i % 5]])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    characters = toxicity.character_model(table)
+    return toxicity.train(table.drop("toxic"), table.drop("text"), characters)
+
+
+@pytest.mark.parametrize("word", [
+    "idi07", "usele$$", "worthle55", "stuupid", "ttrraasshh", "s  t  u  p  i  d", "i/d/i/o/t",
+    "st upid", "$ t u p i d", "stu" + "u" * 5000 + "pid", "u s e l e s s", "1D10T!", "i+d+i+o+t",
+])
+def test_every_kind_of_disguise_is_scored(spark, insults, word):
+    # Made-up disguises, none of which is in the labelled texts.
+    asked = spark.createDataFrame([(1, f"so {word} of you"), (2, "so warm! (2nd) of all, it is")],
+                                  "doc_id long, text string")
+    assert {r.doc_id: r.predicted for r in toxicity.score(asked, insults).collect()} == {1: 1, 2: 0}
+
+
+def test_a_sign_may_be_the_next_letter():
+    pattern = toxicity.disguises({"silly", "follow"})
+    for word in ("s 1 l l y", "s i 1 1 y", "s11ly", "f o 1 1 o w", "f011ow"):
+        assert pattern.fullmatch(word)
+
+
 def test_site_scores(spark, none):
     rows = [(i, "A fine text about towns." if i % 3 else "### $$$ ||| %%%", "h", "p", int(i % 3 > 0))
             for i in range(300)]
