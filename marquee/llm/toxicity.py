@@ -8,9 +8,9 @@ logistic model then scores the words of the restored text.
 
 Three jobs: count character trigrams over every document; learn the model
 from labelled documents; score every document.  The labelled documents used
-are bounded by ``MAX_LABELLED``, the model by ``MAX_FEATURES`` and the language
-model by ``BUCKETS``, so what is collected and broadcast never grows with the
-corpus.
+are bounded by ``MAX_LABELLED`` and the model by ``MAX_FEATURES``.  The language
+model has an exact count for each distinct trigram, so it grows with the
+variety of characters in the corpus.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from marquee.llm.common import few_at_a_time, stored, without
 
-BUCKETS = 1 << 18
+# Distinct trigrams that a task counts before it hands them on.
+MAX_HELD = 1 << 20
 MAX_LABELLED = 20_000
 MAX_FEATURES = 4_096
 # Lengths of the word beginnings that serve as features beside whole words.
@@ -65,10 +66,9 @@ SHORTEST = 4
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """For each 16-bit character code: itself if a letter, else a space."""
-    codes = np.arange(1 << 16, dtype=np.uint32)
-    is_letter = np.array([chr(c).isalpha() for c in range(1 << 16)])
-    return np.where(is_letter, codes, 32).astype(np.uint32)
+    """For each character code: itself if a letter, else a space."""
+    codes = np.arange(0x110000)
+    return np.where([chr(c).isalpha() for c in range(0x110000)], codes, 32)
 
 
 SEPARATOR, SIGN, LETTER = 1, 2, 4
@@ -106,53 +106,66 @@ def look(text: str) -> tuple[set[str], bool, bool]:
     return words, bool(replaced.any() or apart.any()), bool(stretched.any())
 
 
-def _bucket(a, b, c):
-    """Bucket of the trigram abc; 0 stands for "any", giving shorter contexts."""
-    mixed = (a * 0x9E3779B1 ^ b * 0x85EBCA77 ^ c * 0xC2B2AE3D) & 0xFFFFFFFF
-    return ((mixed ^ (mixed >> 15)) * 0x2C1B3C6D & 0xFFFFFFFF) >> 14
+def _gram(a, b, c):
+    """Number of the trigram abc, 21 bits a character; 0 stands for "any"."""
+    return a << 42 | b << 21 | c
+
+
+@dataclass(frozen=True)
+class Characters:
+    """How often each trigram occurs, and each of its shorter contexts."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+
+    def count(self, a: int, b: int, c: int) -> int:
+        gram = _gram(a, b, c)
+        at = int(self.grams.searchsorted(gram))
+        return int(self.counts[at]) if at < len(self.grams) and self.grams[at] == gram else 0
 
 
 def _count_characters(batches):
-    """Counts of trigrams, of their contexts and of bigrams in a task's texts."""
-    total = np.zeros(BUCKETS, np.int64)
+    """Counts of the trigrams in a task's texts."""
+    held = pd.Series(dtype="int64")
     texts = (batch["text"].iloc[i : i + 100] for batch in batches for i in range(0, len(batch), 100))
     for some in texts:
         text = " ".join(["", *some.dropna(), ""]).lower()
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         for lo in range(0, len(codes), 1 << 20):
-            part = _letters()[codes[lo : lo + (1 << 20) + 2] & 0xFFFF].astype(np.uint64)
+            part = _letters()[codes[lo : lo + (1 << 20) + 2]]
             part = part[np.r_[True, (part[1:] != 32) | (part[:-1] != 32)]]
-            a, b, c = part[:-2], part[1:-1], part[2:]
-            zero = np.uint64(0)
-            for gram in ((a, b, c), (a, b, zero), (zero, b, c), (zero, zero, c)):
-                np.add.at(total, _bucket(*gram).astype(np.int64), 1)
-    used = np.flatnonzero(total)
-    yield pd.DataFrame({"bucket": used, "n": total[used]})
+            found = pd.Series(_gram(part[:-2], part[1:-1], part[2:])).value_counts(sort=False)
+            held = held.add(found, fill_value=0).astype("int64")
+            if len(held) > MAX_HELD:
+                yield pd.DataFrame({"gram": held.index.astype("int64"), "n": held.to_numpy()})
+                held = held.iloc[:0]
+    yield pd.DataFrame({"gram": held.index.astype("int64"), "n": held.to_numpy()})
 
 
-def character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Trigram counts over every text, hashed into ``BUCKETS`` counters."""
-    counts = (
+def character_model(docs: DataFrame, text: str = "text") -> Characters:
+    """Exact trigram counts over every text."""
+    counted = (
         docs.select(F.col(text).alias("text"))
-        .mapInPandas(_count_characters, "bucket long, n long")
-        .groupBy("bucket")
+        .mapInPandas(_count_characters, "gram long, n long")
+        .groupBy("gram")
         .agg(F.sum("n").alias("n"))
         .toPandas()
     )
-    model = np.zeros(BUCKETS, np.int64)
-    model[counts["bucket"]] = counts["n"]
-    return model
+    gram, n = counted["gram"].to_numpy("int64"), counted["n"].to_numpy("int64")
+    c, bc, ab = gram & 0x1FFFFF, gram & ((1 << 42) - 1), gram >> 21 << 21
+    total = pd.Series(np.tile(n, 4)).groupby(np.concatenate([gram, ab, bc, c])).sum()
+    return Characters(total.index.to_numpy("int64"), total.to_numpy("int64"))
 
 
-def _log_probability(model: np.ndarray, a: str, b: str, c: str) -> float:
+def _log_probability(model: Characters, a: str, b: str, c: str) -> float:
     """log P(c | ab), backed by P(c | b)."""
-    a, b, c = (ord(x) & 0xFFFF for x in (a, b, c))
-    three = model[_bucket(a, b, c)] / (model[_bucket(a, b, 0)] + 1)
-    two = model[_bucket(0, b, c)] / (model[_bucket(0, 0, b)] + 1)
+    a, b, c = ord(a), ord(b), ord(c)
+    three = model.count(a, b, c) / (model.count(a, b, 0) + 1)
+    two = model.count(0, b, c) / (model.count(0, 0, b) + 1)
     return math.log(min(1.0, 0.8 * three + 0.2 * two) + 1e-7)
 
 
-def restore(model: np.ndarray, span: str) -> str:
+def restore(model: Characters, span: str) -> str:
     """The likeliest plain text behind a disguised span (lower case).
 
     Every state is the last two characters of a path; the best path into each
@@ -193,7 +206,7 @@ def restore(model: np.ndarray, span: str) -> str:
 class Restorer:
     """Finds the words of a text, those behind disguised spans included."""
 
-    def __init__(self, model: np.ndarray):
+    def __init__(self, model: Characters):
         self.restored = lru_cache(maxsize=20_000)(lambda span: restore(model, span))
 
     def words(self, text: str | None) -> set[str]:
@@ -287,7 +300,7 @@ class Spotter:
 class ToxicityModel:
     """What scoring needs: the character counts, feature weights and intercept."""
 
-    characters: np.ndarray
+    characters: Characters
     weights: dict[str, float]
     intercept: float
 
@@ -313,7 +326,7 @@ def _fit(rows: list[list[int]], labels: np.ndarray, n_features: int) -> tuple[np
 def train(
     docs: DataFrame,
     labels: DataFrame,
-    characters: np.ndarray,
+    characters: Characters,
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",

@@ -254,6 +254,16 @@ def test_every_kind_of_disguise_is_scored(spark, insults, word):
     assert {r.doc_id: r.predicted for r in toxicity.score(asked, insults).collect()} == {1: 1, 2: 0}
 
 
+def test_character_counts_are_exact(spark):
+    # Made up: more distinct trigrams than a small table of counters would tell apart.
+    text = "".join(chr(0x4E00 + i * 7919 % 20_000) for i in range(300_000)) + "𠀀𠀁𠀂"
+    model = toxicity.character_model(spark.createDataFrame([(text,), ("abab",)], "text string"))
+    a, b, c = (ord(x) for x in text[:3])
+    assert model.count(a, b, c) == model.count(a, b, 0) == model.count(0, b, c) == 15
+    assert model.count(*map(ord, "𠀀𠀁𠀂")) == model.count(*map(ord, "aba")) == 1
+    assert model.count(*map(ord, "abc")) == 0
+
+
 def test_a_sign_may_be_the_next_letter():
     pattern = toxicity.disguises({"silly", "follow"})
     for word in ("s 1 l l y", "s i 1 1 y", "s11ly", "f o 1 1 o w", "f011ow"):
