@@ -1,12 +1,12 @@
 """Mixing sources by temperature.
 
-A source's weight is its share of all tokens raised to an exponent between 0
+A source's weight is its share of all bytes raised to an exponent between 0
 (all sources alike) and 1 (as they come).  The exponent is found by bisection:
 the lowest one at which no source is repeated more often than allowed and, if
 asked for, the entropy of the weights is no higher than a target.  The weights
 are then realised in blocks: every source is dealt into blocks by a hash of the
 document key, each pass over it takes the blocks in an order of its own, and
-the last pass ends when the source's token budget is spent.
+the last pass ends when the source's byte budget is spent.
 
 Documents are never sorted or gathered by source: windows run over the block
 table, at most ``BLOCKS`` rows for a source and pass.
@@ -26,11 +26,9 @@ from marquee.operators.relational import with_small
 BLOCKS = 4096
 
 
-def word_count(text: Column) -> Column:
-    """Words as tokens: one more than the spaces in a text, none if it is empty."""
-    text = F.coalesce(text, F.lit(""))
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
-    return F.when(text == "", 0).otherwise(spaces + 1).cast("long")
+def text_bytes(text: Column) -> Column:
+    """Size of a text in UTF-8, a measure that needs no spaces between words."""
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
 def choose_exponent(
@@ -42,7 +40,7 @@ def choose_exponent(
 ) -> float:
     """The lowest exponent in [0, 1] within the limits (1 if none is).
 
-    ``counts[i]`` sources have ``sizes[i]`` tokens each.  Without a budget every
+    ``counts[i]`` sources have ``sizes[i]`` bytes each.  Without a budget every
     document is to appear at least once.
     """
     shares = sizes / (sizes * counts).sum()
@@ -78,21 +76,21 @@ def mix(
 
     Adds ``epoch`` (which pass over the source, from 0) and ``position`` (0 to 1):
     read in order of position, all sources run dry together.  ``budget`` is in
-    tokens; without one, the source with the fewest passes is read once in
+    bytes; without one, the source with the fewest passes is read once in
     full, so no document is left out.  NULL is a source of its own.  A source
-    without any token is passed through once.
+    without any text is passed through once.
     """
     docs = without(docs, "epoch", "position")
     name, block = unused(docs, "_source", "_block")
     # A prefix sets the missing source apart from one that is named so.
     named = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
     dealt = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(BLOCKS)).cast("int")
-    tokens = stored(
+    volumes = stored(
         docs.groupBy(named.alias("name"), dealt.alias("block"))
-        .agg(F.sum(word_count(F.col(text))).alias("tokens")),
+        .agg(F.sum(text_bytes(F.col(text))).alias("bytes")),
         "blocks",
     )
-    sizes = stored(tokens.groupBy("name").agg(F.sum("tokens").cast("double").alias("size")), "sizes")
+    sizes = stored(volumes.groupBy("name").agg(F.sum("bytes").cast("double").alias("size")), "sizes")
     # Sources of about one size count together, so few rows reach the driver.
     bins = (
         sizes.where("size > 0")
@@ -112,22 +110,22 @@ def mix(
         F.sum(raised).alias("weight"), F.max(F.col("size") / raised).alias("whole"),
         F.count("*").alias("sources"),
     ).first()
-    # tokens to draw from a source = scale * size ** exponent
+    # bytes to draw from a source = scale * size ** exponent
     scale = budget / total["weight"] if budget is not None and total["weight"] else total["whole"]
     passes = F.when(F.col("size") > 0, raised * F.lit(scale or 1.0) / F.col("size")).otherwise(1.0)
 
     in_pass = Window.partitionBy("name", "epoch").orderBy(
         F.xxhash64(F.lit(seed), "epoch", "block"), "block"
     )
-    before = F.sum("tokens").over(in_pass) - F.col("tokens")
+    before = F.sum("bytes").over(in_pass) - F.col("bytes")
     plan = (
         # A rounding error must not begin another pass.
-        tokens.join(sizes.withColumn("passes", F.round(passes, 9)), "name")
+        volumes.join(sizes.withColumn("passes", F.round(passes, 9)), "name")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil("passes").cast("int") - 1)))
         .withColumn("read", F.col("epoch") + F.when(F.col("size") > 0, before / F.col("size"))
                     .otherwise(0.0))
         # A block is taken if at least half of it lies within the budget.
-        .withColumn("half", F.when(F.col("size") > 0, F.col("tokens") / F.col("size") / 2)
+        .withColumn("half", F.when(F.col("size") > 0, F.col("bytes") / F.col("size") / 2)
                     .otherwise(0.0))
         .where((F.col("read") + F.col("half") <= F.col("passes")))
         .select(F.col("name").alias(name), F.col("block").alias(block), "epoch",

@@ -119,6 +119,13 @@ def test_mixture_keeps_every_document_and_the_limit(spark, none):
     assert mixing.mix(none).count() == 0
 
 
+def test_mixture_weighs_texts_without_spaces(spark):
+    # Made up: equally large sources, one of them written without spaces.
+    rows = [(i, "漢字" * 20 if i % 2 else "words " * 20, "ab"[i % 2]) for i in range(400)]
+    drawn = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert drawn.count() == 400
+
+
 def test_exponent_meets_the_entropy():
     sizes, counts = np.array([1000.0, 10.0]), np.array([1, 5])
     a = mixing.choose_exponent(sizes, counts, max_repeats=1e9, max_entropy=1.0)
