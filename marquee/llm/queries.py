@@ -15,9 +15,11 @@ from marquee.llm.common import read_corpus
 from marquee.llm.exact_dedup import mark_copies
 from marquee.llm.html_template import extract
 from marquee.llm.jaccard_join import near_duplicates
+from marquee.llm.lexical_search import search
 from marquee.llm.mixing import mix
 from marquee.llm.one_bit_search import nearest
 from marquee.llm.site_quality import learn, score_sites
+from marquee.llm.threshold_search import top_matches
 from marquee.llm.token_files import read_documents, write_tokens
 from marquee.llm.toxicity import character_model, score, train
 
@@ -96,3 +98,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract(pages).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents whose words match each benchmark item best."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    return search(docs, read_corpus(spark, folder, "benchmark"))
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest inner products of every fiftieth vector, in whole numbers."""
+    vectors = read_corpus(spark, folder, "embeddings")
+    return top_matches(vectors, F.col("vec_id") % 50 == 0)
