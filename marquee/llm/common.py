@@ -46,6 +46,11 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def columns_of(df: DataFrame) -> list[Column]:
+    """All columns of ``df``, also those with a dot in their name."""
+    return [F.col(f"`{c}`") for c in df.columns]
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else; NULL counts as empty.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.common import ascii_lower, unused, without
+from marquee.llm.common import ascii_lower, columns_of, unused, without
 
 FILTER_BITS = 1 << 27
 # Copies of one text are dealt over so many keys before they are gathered.
@@ -59,21 +59,22 @@ def mark_copies(
     """
     docs = without(docs, "keep_id", "group_size", "kept", "text_sha256")
     row, salt, top, size = unused(docs, "_row", "_salt", "_top", "_size")
-    columns = [F.col(f"`{c}`") for c in docs.columns]
+    bits = unused(docs, "_bits0", "_bits1")
+    (word,) = unused(docs, "_word")
+    columns = columns_of(docs)
     shared = repeated_positions(docs, text, filter_bits)
     first, second = _positions(F.col(text), filter_bits)
     rows = docs.withColumns({row: F.monotonically_increasing_id(), salt: first, top: second})
     for which, position in enumerate((salt, top)):
-        word, bits = f"_word{which}", f"_bits{which}"
         words = shared.where(F.col("which") == which).select(
-            F.col("word").alias(word), F.col("bits").alias(bits)
+            F.col("word").alias(word), F.col("bits").alias(bits[which])
         )
         rows = rows.join(
             F.broadcast(words), F.shiftright(F.col(position), 6) == F.col(word), "left"
         ).drop(word)
     hit = [
-        F.expr(f"coalesce(_bits{i} & shiftleft(1L, cast(`{p}` & 63 as int)), 0L) != 0")
-        for i, p in enumerate((salt, top))
+        F.expr(f"coalesce(`{b}` & shiftleft(1L, cast(`{p}` & 63 as int)), 0L) != 0")
+        for b, p in zip(bits, (salt, top))
     ]
     digest = F.sha2(ascii_lower(F.col(text)), 256).alias("text_sha256")
     alone = rows.where(~(hit[0] & hit[1])).select(

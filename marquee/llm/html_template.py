@@ -6,7 +6,9 @@ the page) that are on the same pages of a host have one occurrence vector and
 form an equivalence class.  A class with enough pages is valid, and it nests in
 the classes of the elements around it.  A text in the class of any element
 around it comes with every instance of that element, so it belongs to the
-template; texts that vary are the template's slots.
+template; texts that vary are the template's slots.  Copies of one article are no
+template: their texts are in the class of the article as a whole.  A constant text
+between slots of one element, such as a heading that all articles have, stays.
 
 The slots make up the text of a page.  Names of elements are only a hint: slots
 in menus, headers, footers, sidebars, notices, adverts, forms and reader
@@ -165,9 +167,12 @@ def _tokens(batches):
         for host, page, text in zip(batch["host"], batch["page"], batch["html"]):
             blocks, elements = parse(text)
             if blocks:
-                rows += [(host, page, e.token, False, False) for e in elements]
-                rows += [(host, page, b.token, True, not b.element.aside) for b in blocks]
-        yield pd.DataFrame(rows, columns=["host", "page", "token", "is_text", "is_free"])
+                free = [b.text for b in blocks if not b.element.aside]
+                rows.append((host, page, _token("article", *free), False, False, True))
+                rows += [(host, page, e.token, False, False, False) for e in elements]
+                rows += [(host, page, b.token, True, not b.element.aside, False) for b in blocks]
+        yield pd.DataFrame(
+            rows, columns=["host", "page", "token", "is_text", "is_free", "is_article"])
 
 
 def templates(pages: DataFrame, url: str = "url", html_column: str = "html",
@@ -175,20 +180,21 @@ def templates(pages: DataFrame, url: str = "url", html_column: str = "html",
     """The template of each host: (host, template), the latter as pairs of token and class.
 
     Tokens of one class share their occurrence vector; only classes with both
-    texts and elements are kept.  Hosts with fewer than ``min_pages`` pages are
+    texts and elements are kept, and only if it is on pages of more than one article.  Hosts with fewer than ``min_pages`` pages are
     left out, and so are those whose pages are all alike, which have no slots.
     """
     tokens = pages.select(
         host_of(url).alias("host"), F.monotonically_increasing_id().alias("page"),
         F.col(html_column).alias("html"),
-    ).mapInPandas(_tokens, "host string, page long, token long, is_text boolean, is_free boolean")
+    ).mapInPandas(_tokens, "host string, page long, token long, is_text boolean, "
+                    "is_free boolean, is_article boolean")
     # Equal vectors have equal sums; a chance match of unequal ones is as likely
     # as a 64-bit hash collision.
     vector = F.xxhash64(F.sum(F.xxhash64("page").cast("decimal(38,0)")))
     occurrences = stored(
         tokens.groupBy("host", "token").agg(
             vector.alias("class"), F.count("*").alias("pages"),
-            F.bool_or("is_text").alias("is_text"), F.bool_or("is_free").alias("is_free"),
+            *[F.bool_or(c).alias(c) for c in ("is_text", "is_free", "is_article")],
         ),
         "page-tokens",
     )
@@ -204,8 +210,8 @@ def templates(pages: DataFrame, url: str = "url", html_column: str = "html",
         occurrences.where(F.col("pages") >= min_pages)
         .groupBy("host", "class")
         .agg(F.collect_list("token").alias("tokens"), F.bool_or("is_text").alias("texts"),
-             F.bool_and("is_text").alias("only_texts"))
-        .where("texts AND NOT only_texts")
+             F.bool_and("is_text").alias("only_texts"), F.bool_or("is_article").alias("copies"))
+        .where("texts AND NOT only_texts AND NOT copies")
         .select("host", "class", F.explode("tokens").alias("token"))
         .groupBy("host")
         .agg(F.collect_list(F.array("token", "class")).alias("template"))
@@ -237,7 +243,20 @@ def choose(blocks: list[Block], template: list[list[int]] | None) -> list[Block]
     slots = [b for b in blocks if not _is_constant(b, classes)]
     # Elements around a whole page may have telling names too.
     least = min((b.element.aside for b in slots), default=0)
-    return [b for b in slots if b.element.aside == least]
+    chosen = {b.token for b in slots if b.element.aside == least}
+    # The first and last slot in each element.
+    spans: dict[int, tuple[int, int]] = {}
+    for place, block in enumerate(blocks):
+        element = block.element if block.token in chosen else None
+        while element:
+            spans[element.token] = spans.get(element.token, (place, place))[0], place
+            element = element.parent
+    return [
+        b for place, b in enumerate(blocks)
+        if b.token in chosen
+        or (b.element.aside == least and b.element.token in spans
+            and spans[b.element.token][0] < place < spans[b.element.token][1])
+    ]
 
 
 @F.arrow_udf(StringType())

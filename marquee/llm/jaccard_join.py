@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import stored
+from marquee.llm.common import columns_of, stored, unused
 from marquee.llm.components import connected_components
 from marquee.llm.shingles import mixed, overlaps, set_id, shingle_set
 from marquee.operators.relational import with_small
@@ -478,15 +478,16 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     component; NULL keys go if their component has another key.
     """
     found = near_duplicates(docs, key, text)
+    names = unused(docs, "_key", "_null", "_text")
+    number, missing, content = names
     dropped = (
         found.where(~F.col("component_id").eqNullSafe(F.col("doc_id")))
-        .select(F.coalesce("doc_id", F.lit(-1)).alias("_key"), F.isnull("doc_id").alias("_null"),
-                F.col("text_id").alias("_text"))
+        .select(F.coalesce("doc_id", F.lit(-1)).alias(number), F.isnull("doc_id").alias(missing),
+                F.col("text_id").alias(content))
         .distinct()
     )
     keyed = docs.withColumns({
-        "_key": F.coalesce(F.col(key).cast("long"), F.lit(-1)), "_null": F.isnull(F.col(key)),
-        "_text": F.xxhash64(F.col(text)),
+        number: F.coalesce(F.col(key).cast("long"), F.lit(-1)), missing: F.isnull(F.col(key)),
+        content: F.xxhash64(F.col(text)),
     })
-    kept = with_small(keyed, dropped, ["_key", "_null", "_text"], "left_anti")
-    return kept.select(*docs.columns)
+    return with_small(keyed, dropped, names, "left_anti").select(*columns_of(docs))

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import uuid
 from collections.abc import Collection
 from functools import lru_cache
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +32,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 LENGTH = 2048
 BATCH_ROWS = 64
 END_ID = 2
+# Ids after which a file ends: readers take files whole, of 2 GB at most.
+FILE_TOKENS = 1 << 27
 # Encoded words that a task remembers.
 REMEMBERED = 400_000
 # Marks that may join a small letter into one character, but not its capital.
@@ -47,7 +51,8 @@ class WordEncoder:
 
     This tokenizer drops white space and case and never merges across words or
     from a letter to a stop, so a text's ids are those of its space-separated
-    parts in a row, and a part's ids those of its word and its stops.
+    parts in a row, and a part's ids those of its word and its stops.  A letter
+    that it takes apart may leave a mark, which does merge with a stop.
     """
 
     def __init__(self, tokenizer: str, dtype: np.dtype):
@@ -75,8 +80,10 @@ class WordEncoder:
     def _learn(self, new: set[str]) -> None:
         stopped = {}
         for word in new:
-            if word[-1:] in STOPS and (bare := word.rstrip(STOPS))[-1:].lower().isalnum():
-                stopped[word] = bare, word[len(bare):]
+            if word[-1:] in STOPS:
+                bare = word.rstrip(STOPS)
+                if unicodedata.normalize("NFC", bare[-1:]).lower().isalnum():
+                    stopped[word] = bare, word[len(bare):]
         parts = new.difference(stopped).union(*stopped.values()).difference(self.known)
         # Small letters alone are one piece to the tokenizer: its model can take them as they are.
         plain = [p for p in parts if p.isascii() and p.isalpha() and p.islower()]
@@ -142,6 +149,49 @@ def _file_system(uri: str):
     return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
 
 
+class TokenFile:
+    """A file of token sequences in the making."""
+
+    def __init__(self, folder: str, name: str, schema: pa.Schema, dtype: str):
+        self.name, self.schema, self.dtype = name, schema, dtype
+        self.system, self.path = _file_system(f"{folder}/{name}")
+        self.system.create_dir(os.path.dirname(self.path), recursive=True)
+        # Written under a name of its own: a task may run twice.
+        self.own = f"{self.path}.{uuid.uuid4().hex}"
+        self.out = self.system.open_output_stream(self.own)
+        self.writer = pa.ipc.new_file(self.out, schema)
+        self.length = schema.field("tokens").type.list_size
+        self.waiting: list[np.ndarray] = []
+        self.ends: list[tuple] = []
+        self.held = self.total = 0
+
+    def add(self, key: int | None, ids: np.ndarray) -> None:
+        """Append a document; full batches are written at once."""
+        self.waiting.append(ids)
+        self.held += len(ids)
+        self.total += len(ids)
+        self.ends.append((key, self.held))
+        block = BATCH_ROWS * self.length
+        if self.held >= block:
+            flat = np.concatenate(self.waiting)
+            while self.held >= block:
+                here = [e for e in self.ends if e[1] <= block]
+                self.writer.write_batch(_batch(self.schema, flat[:block], block, here))
+                flat, self.held = flat[block:], self.held - block
+                self.ends = [(k, e - block) for k, e in self.ends[len(here):]]
+            self.waiting = [flat]
+
+    def close(self) -> pd.DataFrame:
+        """Write the rest, give the file its name and describe it."""
+        if self.held:
+            flat = np.concatenate([*self.waiting, np.zeros(-self.held % self.length, self.dtype)])
+            self.writer.write_batch(_batch(self.schema, flat, self.held, self.ends))
+        self.writer.close()
+        self.out.close()
+        self.system.move(self.own, self.path)
+        return pd.DataFrame({"name": [self.name], "n_tokens": [self.total]})
+
+
 def write_tokens(
     docs: DataFrame,
     folder: str,
@@ -151,14 +201,16 @@ def write_tokens(
     end_id: int = END_ID,
     length: int = LENGTH,
     files: int | None = None,
+    file_tokens: int = FILE_TOKENS,
 ) -> DataFrame:
     """Encode every text into files under the new folder ``folder``.
 
     ``end_id`` follows each document; a NULL or empty text is that id alone.
     NULL keys come first and rows of one key in the order of their texts.
-    Returns (file, name, n_tokens), one row for each file that has documents.
-    ``files`` is how many are written at most; by default, the session's
-    shuffle partitions.
+    Returns (name, n_tokens), one row for each file; names are in the order of the
+    documents.  ``files`` tasks write them, by default as many as the session has
+    shuffle partitions.  Each begins another file after the document that brings
+    one to ``file_tokens`` ids.
     """
     spark = docs.sparkSession
     tokenizer = tokenizer or read_tokenizer()
@@ -171,44 +223,21 @@ def write_tokens(
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(batches):
-        number = TaskContext.get().partitionId()
-        name = f"part-{number:06d}.arrow"
-        encoder = writer = None
-        waiting: list[np.ndarray] = []
-        ends: list[tuple] = []
-        held = total = 0
-        block = BATCH_ROWS * length
+        task, number = TaskContext.get().partitionId(), count()
+        file = None
         for batch in batches:
             for k, t in zip(batch["key"], batch["text"]):
-                if writer is None:
+                if file is not None and file.total >= file_tokens:
+                    yield file.close()
+                    file = None
+                if file is None:
                     encoder = _encoder(shared.value, dtype)
-                    system, path = _file_system(f"{folder}/{name}")
-                    system.create_dir(os.path.dirname(path), recursive=True)
-                    # Written under a name of its own: a task may run twice.
-                    own = f"{path}.{uuid.uuid4().hex}"
-                    out = system.open_output_stream(own)
-                    writer = pa.ipc.new_file(out, schema)
+                    name = f"part-{task:06d}-{next(number):06d}.arrow"
+                    file = TokenFile(folder, name, schema, dtype)
                 ids = np.append(encoder.encode(t), np.array([end_id], dtype))
-                waiting.append(ids)
-                held += len(ids)
-                total += len(ids)
-                ends.append((None if pd.isna(k) else int(k), held))
-                if held >= block:
-                    flat = np.concatenate(waiting)
-                    while held >= block:
-                        here = [e for e in ends if e[1] <= block]
-                        writer.write_batch(_batch(schema, flat[:block], block, here))
-                        flat, held = flat[block:], held - block
-                        ends = [(k, e - block) for k, e in ends[len(here):]]
-                    waiting = [flat]
-        if writer is not None:
-            if held:
-                flat = np.concatenate([*waiting, np.zeros(-held % length, dtype)])
-                writer.write_batch(_batch(schema, flat, held, ends))
-            writer.close()
-            out.close()
-            system.move(own, path)
-            yield pd.DataFrame({"file": [number], "name": [name], "n_tokens": [total]})
+                file.add(None if pd.isna(k) else int(k), ids)
+        if file is not None:
+            yield file.close()
 
     ordered = (
         docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
@@ -216,7 +245,7 @@ def write_tokens(
         .sortWithinPartitions(F.col("key").asc_nulls_first(), "text")
     )
     return stored(
-        ordered.mapInPandas(write, "file int, name string, n_tokens long"),
+        ordered.mapInPandas(write, "name string, n_tokens long"),
         "token-files",
     )
 
@@ -226,7 +255,7 @@ def read_documents(spark: SparkSession, folder: str, written: DataFrame) -> Data
 
     ``start`` counts the ids of all documents before it.
     """
-    in_order = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.orderBy("name").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each file, so a single task can add them up.
     starts = written.select(
         "name", F.coalesce(F.sum("n_tokens").over(in_order), F.lit(0)).alias("before")

@@ -52,16 +52,19 @@ WORD = re.compile(r"[^\W\d_]+")
 _SIGN = r"[0-9@$!|+(€]"
 DISGUISED = re.compile(
     # a letter look-alike in front of a letter
-    rf"(?<![\w@$!|+(€])(?=[^\W\d_]*{_SIGN}+[^\W\d_])[\w@$!|+(€]{{3,32}}"
+    rf"(?<![\w@$!|+(€])(?=[^\W\d_]*{_SIGN}+[^\W\d_])[\w@$!|+(€]{{3,}}"
     # single characters set apart
-    rf"|(?<!\w)[^\W_](?:[{re.escape(SEPARATORS)}][\w@$!|+(€]){{3,40}}(?!\w)"
+    rf"|(?<!\w)[^\W_](?:[{re.escape(SEPARATORS)}][\w@$!|+(€]){{3,}}(?!\w)"
 )
 TRIPLED = re.compile(r"([^\W\d_])\1\1")
 LONG_RUN = re.compile(r"(.)\1{3,}", re.S)
-# What may stand between the letters of one word, and the shortest feature that
-# is looked for across such gaps: ordinary short words would spell shorter ones.
-GAP = r"[\W_]{0,3}"
+# What may stand between the letters of one word.  Ordinary short words would spell
+# shorter features than these, so such features have all their letters apart.
+GAP = r"[\W_]*"
+APART_ALL = r"[\W_]+"
 SHORTEST = 4
+# Distinct words whose findings a task remembers.
+REMEMBERED = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -244,19 +247,21 @@ class Telling:
         return found
 
 
-def disguises(known: Iterable[str]) -> re.Pattern[str] | None:
+def disguises(known: Iterable[str], begun: bool = False) -> re.Pattern[str] | None:
     """A pattern of all spans that may stand for a word with one of these features.
 
-    Each letter may be replaced, repeated and set apart, in any mixture.
+    Each letter may be replaced, repeated and set apart, in any mixture.  With
+    ``begun``, it finds instead where a text's end may begin such a span.
     """
     apart: dict = {}
+    spelled: dict = {}
     together: dict = {}
     for feature in known:
         word = feature.rstrip("~")
-        node = apart if len(word) >= SHORTEST else together
-        for letter, _ in groupby(word):
-            node = node.setdefault(letter, {})
-        node[""] = {}
+        for tree in (apart,) if len(word) >= SHORTEST else (together, spelled):
+            for letter, _ in groupby(word):
+                tree = tree.setdefault(letter, {})
+            tree[""] = {}
 
     def following(node: dict, between: str, gap: str) -> str:
         ways = []
@@ -271,29 +276,66 @@ def disguises(known: Iterable[str]) -> re.Pattern[str] | None:
                     ways.append(f"(?>{one}(?:{gap}{again})*){following(part, gap, gap)}")
         if not ways:
             return ""
-        return f"(?:{between}(?:{'|'.join(ways)})){'?' if '' in node else ''}"
+        return f"(?:{between}(?:{'|'.join(ways)})){'?' if '' in node or (begun and between) else ''}"
 
-    starts = [following(tree, "", gap) for tree, gap in ((apart, GAP), (together, "")) if tree]
+    trees = [(apart, GAP), (spelled, APART_ALL), *([] if begun else [(together, "")])]
+    starts = [following(tree, "", gap) for tree, gap in trees if tree]
     if not starts:
         return None
-    return re.compile(rf"(?<![^\W\d_])(?:{'|'.join(starts)})[\w@$!|+(€]*")
+    found = f"(?:{'|'.join(starts)})"
+    end = rf"(?={found}[\W_]*\Z)" if begun else rf"{found}[\w@$!|+(€]*"
+    return re.compile(rf"(?<![^\W\d_]){end}")
 
 
 class Spotter:
-    """Finds the telling features of texts, those behind disguises included."""
+    """Finds the telling features of texts, those behind disguises included.
+
+    Words between white space are looked at once and remembered, with the places
+    where a disguised word may begin that goes on in the next ones.
+    """
 
     def __init__(self, model: ToxicityModel):
         self.telling = Telling(model.weights)
         self.pattern = disguises(model.weights)
+        self.begun = disguises(model.weights, begun=True)
         self.restored = lru_cache(maxsize=20_000)(lambda span: restore(model.characters, span))
+        self.features_of: dict[str, set[str]] = {}
+        self.begins_in: dict[str, list[int]] = {}
+
+    def _restored_words(self, spans: set[str]) -> set[str]:
+        return {w for span in spans for w in WORD.findall(self.restored(span))}
+
+    def _learn(self, new: set[str]) -> None:
+        for part in new:
+            words = set(WORD.findall(part))
+            if self.pattern:
+                words |= self._restored_words({m.group() for m in self.pattern.finditer(part)})
+            self.features_of[part] = self.telling.features(words)
+            if self.begun and (begins := [m.start() for m in self.begun.finditer(part)]):
+                self.begins_in[part] = begins
 
     def features(self, text: str | None) -> set[str]:
-        text = (text or "").lower()
-        words = look(text)[0]
-        if self.pattern:
-            for span in {m.group() for m in self.pattern.finditer(text)}:
-                words.update(WORD.findall(self.restored(span)))
-        return self.telling.features(words)
+        # No word has a letter four times in a row, so longer runs say no more.
+        parts = LONG_RUN.sub(r"\1\1\1", (text or "").lower()).split()
+        distinct = set(parts)
+        new = distinct.difference(self.features_of)
+        if len(self.features_of) + len(new) > REMEMBERED:
+            self.features_of, self.begins_in, new = {}, {}, distinct
+        self._learn(new)
+        found = set().union(*map(self.features_of.__getitem__, distinct))
+        if not distinct.isdisjoint(self.begins_in):
+            line = " ".join(parts)
+            spans, at = set(), 0
+            for part in parts:
+                end = at + len(part)
+                for begin in self.begins_in.get(part, ()):
+                    span = self.pattern.match(line, at + begin)
+                    if span and span.end() > end:
+                        spans.add(span.group())
+                at = end + 1
+            if spans:
+                found |= self.telling.features(self._restored_words(spans))
+        return found
 
 
 @dataclass(frozen=True)
@@ -352,8 +394,11 @@ def train(
     def find(batches):
         restorer = Restorer(shared.value)
         for batch in batches:
-            found = [sorted(features(restorer.words(t))) for t in batch["text"]]
-            yield pd.DataFrame({"label": batch["label"], "features": found})
+            # A text has many more features than words, so few texts are held at once.
+            for lo in range(0, len(batch), 100):
+                some = batch.iloc[lo : lo + 100]
+                found = [sorted(features(restorer.words(t))) for t in some["text"]]
+                yield pd.DataFrame({"label": some["label"], "features": found})
 
     labelled = stored(
         docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

@@ -9,6 +9,7 @@ import hashlib
 import math
 import os
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -157,7 +158,8 @@ def test_token_files_round_trip(spark, docs, scratch):
 
     plain = Tokenizer.from_str(token_files.read_tokenizer())
     target = f"{scratch}/tokens"
-    written = token_files.write_tokens(docs, target, length=16, files=3)
+    written = token_files.write_tokens(docs, target, length=16, files=3, file_tokens=700)
+    assert written.count() > 3
     rows = sorted(token_files.read_documents(spark, target, written).collect(),
                   key=lambda r: r.start)
     ordered = sorted(DOCS, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
@@ -198,6 +200,17 @@ def test_template_among_plain_siblings(spark):
     assert texts_of(spark, pages) == [f"Text {i}" for i in range(24)]
 
 
+def test_articles_keep_what_they_repeat(spark):
+    # Made up: one article comes twelve times, and all have the same headings.
+    recipe = "<h2>Cake</h2><h3>Ingredients</h3><ul><li>two eggs<li>flour</ul><h3>Method</h3><p>Bake it</p>"
+    others = [f"<h2>Dish {i}</h2><h3>Ingredients</h3><p>Thing {i}</p><h3>Method</h3><p>Cook {i}</p>"
+              for i in range(20)]
+    pages = [f"<body><div>Menu</div><article>{a}</article><footer>{n}</footer></body>"
+             for n, a in enumerate([recipe] * 12 + others)]
+    assert texts_of(spark, pages) == ["Cake\nIngredients\ntwo eggs\nflour\nMethod\nBake it"] * 12 + [
+        f"Dish {i}\nIngredients\nThing {i}\nMethod\nCook {i}" for i in range(20)]
+
+
 def test_template_decides_in_spite_of_element_names(spark):
     # Made up: texts beside teaser cards, boilerplate in an article, a form around all.
     cards = [f"<article>Card</article><div>Long text {i}</div>" for i in range(12)]
@@ -253,6 +266,7 @@ def insults(spark):
 @pytest.mark.parametrize("word", [
     "idi07", "usele$$", "worthle55", "stuupid", "ttrraasshh", "s  t  u  p  i  d", "i/d/i/o/t",
     "st upid", "$ t u p i d", "stu" + "u" * 5000 + "pid", "u s e l e s s", "1D10T!", "i+d+i+o+t",
+    "i    d \n  i    o    t", "i-----d-----i-----o-----t", "st up 1 d",
 ])
 def test_every_kind_of_disguise_is_scored(spark, insults, word):
     # Made-up disguises, none of which is in the labelled texts.
@@ -277,6 +291,43 @@ def test_a_sign_may_be_the_next_letter():
         assert pattern.fullmatch(word)
 
 
+def test_short_words_are_found_if_all_letters_are_apart():
+    pattern = toxicity.disguises({"oaf"})
+    assert pattern.match("o a f") and pattern.match("0-a--f") and pattern.match("ooaf")
+    assert not pattern.match("o af") and not pattern.match("oa f")
+
+
+def test_columns_with_any_name_stay_as_they_are(spark):
+    names = ["doc_id", "text", "_bits0", "_word", "_key", "_null", "a.b"]
+    rows = [(i, f"one two three four five {i}", 1, 2, 3, 4, 5) for i in range(8)]
+    table = spark.createDataFrame(rows, names)
+    marked = exact_dedup.mark_copies(table)
+    assert marked.columns[:7] == names and {tuple(r)[:7] for r in marked.collect()} == set(rows)
+    kept = jaccard_join.one_of_each(table)
+    assert kept.columns == names and {tuple(r) for r in kept.collect()} == set(rows)
+
+
+def test_the_whole_pipeline(spark, scratch, none):
+    import corpus_pipeline
+
+    # Made-up documents: half are insulting, and every text comes twice.
+    rows = [(4 * i + k, f"the weather is {'worthless' if k % 2 else 'warm'} and fine for guest {i} of "
+             f"{' '.join(rng.choices(WORDS, k=30))}", "en", "ab"[i % 2], 0, k % 2)
+            for i in range(60) for rng in [random.Random(i)] for k in (0, 1)]
+    rows += [(r[0] + 2, r[1].upper(), *r[2:]) for r in rows]
+    table = spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, source string, n_chars long, toxic int")
+    for name, docs in (("full", table), ("empty", table.limit(0))):
+        docs.drop("toxic").write.parquet(f"{scratch}/{name}/documents.parquet")
+        docs.select("doc_id", "toxic").write.parquet(f"{scratch}/{name}/labels.parquet")
+    found = corpus_pipeline.run(spark, f"{scratch}/full").collect()
+    assert {r.doc_id for r in found} == {4 * i + 2 for i in range(60)}
+    texts = {r[0]: r[1] for r in rows}
+    whole = byte_bpe._encoding(byte_bpe.read_ranks())
+    assert all(r.tokens == whole.encode_ordinary(texts[r.doc_id]) for r in found)
+    assert corpus_pipeline.run(spark, f"{scratch}/empty").count() == 0
+
+
 def test_site_scores(spark, none):
     rows = [(i, "A fine text about towns." if i % 3 else "### $$$ ||| %%%", "h", "p", int(i % 3 > 0))
             for i in range(300)]
@@ -304,6 +355,17 @@ def test_telling_features_are_the_known_ones_among_all():
     assert toxicity.Telling(known).features(words) == toxicity.features(words) & known
 
 
+def test_word_encoder_with_letters_that_are_taken_apart():
+    encoder = token_files.WordEncoder(token_files.read_tokenizer(), np.dtype("<u2"))
+    # Letters of all scripts that normalisation turns into a letter and a mark, before every stop.
+    parted = [chr(c) for c in range(0x80, 0x2FFFF)
+              if chr(c).isalpha() and len(unicodedata.normalize("NFC", chr(c))) > 1]
+    assert "\u095d" in parted
+    for text in [f"ka{letter}{stop}" for letter in parted for stop in token_files.STOPS]:
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text).tolist() == expected, text
+
+
 def test_word_encoder_equals_the_library():
     encoder = token_files.WordEncoder(token_files.read_tokenizer(), np.dtype("<u2"))
     rng = random.Random(5)
