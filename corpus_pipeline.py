@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import byte_bpe, exact_dedup, jaccard_join, mixing, toxicity
-from marquee.llm.common import read_corpus, stored
+from marquee.llm.common import columns_of, read_corpus, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learnt from the labelled ones, lets pass."""
     characters = toxicity.character_model(docs)
     model = toxicity.train(docs, read_corpus(spark, folder, "labels"), characters)
-    return toxicity.score(docs, model).where("predicted = 0").select(*docs.columns)
+    return toxicity.score(docs, model).where("predicted = 0").select(*columns_of(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return exact_dedup.mark_copies(docs).where("kept").select(*docs.columns)
+    return exact_dedup.mark_copies(docs).where("kept").select(*columns_of(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents, those of small sources repeated up to twice."""
-    return mixing.mix(docs).select(*docs.columns)
+    """The documents in the order of the mixture, those of small sources repeated up to twice."""
+    return mixing.mix(docs).orderBy("position").select(*columns_of(docs))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
