@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import groupby
 
@@ -63,6 +63,9 @@ LONG_RUN = re.compile(r"(.)\1{3,}", re.S)
 GAP = r"[\W_]*"
 APART_ALL = r"[\W_]+"
 SHORTEST = 4
+# A word of letters alone, with stops that stand for no letter.
+PLAIN = re.compile(r"([^\W\d_]+)[.,;:?\"'»…]*")
+DOUBLED = re.compile(r"(.)\1+")
 # Distinct words whose findings a task remembers.
 REMEMBERED = 200_000
 
@@ -120,6 +123,8 @@ class Characters:
 
     grams: np.ndarray
     counts: np.ndarray
+    # Log-probabilities that were asked for before.
+    known: dict[str, float] = field(default_factory=dict, compare=False, repr=False)
 
     def count(self, a: int, b: int, c: int) -> int:
         gram = _gram(a, b, c)
@@ -160,12 +165,17 @@ def character_model(docs: DataFrame, text: str = "text") -> Characters:
     return Characters(total.index.to_numpy("int64"), total.to_numpy("int64"))
 
 
-def _log_probability(model: Characters, a: str, b: str, c: str) -> float:
-    """log P(c | ab), backed by P(c | b)."""
-    a, b, c = ord(a), ord(b), ord(c)
-    three = model.count(a, b, c) / (model.count(a, b, 0) + 1)
-    two = model.count(0, b, c) / (model.count(0, 0, b) + 1)
-    return math.log(min(1.0, 0.8 * three + 0.2 * two) + 1e-7)
+def _log_probability(model: Characters, letters: str) -> float:
+    """log P(c | ab) of three letters abc, backed by P(c | b)."""
+    found = model.known.get(letters)
+    if found is None:
+        a, b, c = map(ord, letters)
+        three = model.count(a, b, c) / (model.count(a, b, 0) + 1)
+        two = model.count(0, b, c) / (model.count(0, 0, b) + 1)
+        found = math.log(min(1.0, 0.8 * three + 0.2 * two) + 1e-7)
+        if len(model.known) < REMEMBERED:
+            model.known[letters] = found
+    return found
 
 
 def restore(model: Characters, span: str) -> str:
@@ -194,13 +204,13 @@ def restore(model: Characters, span: str) -> str:
             for emitted, cost in choices:
                 new, reached = score + cost, state
                 if emitted:
-                    new += _log_probability(model, state[0], state[1], emitted)
+                    new += _log_probability(model, state + emitted)
                     reached = state[1] + emitted
                 if reached not in following or new > following[reached][0]:
                     following[reached] = (new, plain + emitted)
         paths = following
     ends = (
-        (score + _log_probability(model, state[0], state[1], " "), plain)
+        (score + _log_probability(model, state + " "), plain)
         for state, (score, plain) in paths.items()
     )
     return max(ends)[1]
@@ -299,6 +309,13 @@ class Spotter:
         self.pattern = disguises(model.weights)
         self.begun = disguises(model.weights, begun=True)
         self.restored = lru_cache(maxsize=20_000)(lambda span: restore(model.characters, span))
+        # Telling words with each letter once, and what they may begin with before a gap.
+        words = {f.rstrip("~") for f in model.weights}
+        self.stems = {DOUBLED.sub(r"\1", w) for w in words}
+        self.lengths = sorted({len(w) for w in self.stems})
+        self.openings = {w[:1] for w in words} | {
+            stem[:n] for w in words if len(w) >= SHORTEST
+            for stem in [DOUBLED.sub(r"\1", w)] for n in range(1, len(stem) + 1)}
         self.features_of: dict[str, set[str]] = {}
         self.begins_in: dict[str, list[int]] = {}
 
@@ -306,12 +323,26 @@ class Spotter:
         return {w for span in spans for w in WORD.findall(self.restored(span))}
 
     def _learn(self, new: set[str]) -> None:
+        nothing: set[str] = set()
         for part in new:
-            words = set(WORD.findall(part))
-            if self.pattern:
-                words |= self._restored_words({m.group() for m in self.pattern.finditer(part)})
-            self.features_of[part] = self.telling.features(words)
-            if self.begun and (begins := [m.start() for m in self.begun.finditer(part)]):
+            plain = PLAIN.fullmatch(part)
+            if plain:
+                # Words of letters alone are disguised only by repetition: look-ups tell.
+                stem = DOUBLED.sub(r"\1", plain[1])
+                begins = [0] if stem in self.openings else []
+                near = any(stem[:n] in self.stems for n in self.lengths)
+                search = stem != plain[1]
+            else:
+                begins = [m.start() for m in self.begun.finditer(part)] if self.begun else []
+                near = search = True
+            found = nothing
+            if near:
+                words = set(WORD.findall(part))
+                if search and self.pattern:
+                    words |= self._restored_words({m.group() for m in self.pattern.finditer(part)})
+                found = self.telling.features(words) or nothing
+            self.features_of[part] = found
+            if begins:
                 self.begins_in[part] = begins
 
     def features(self, text: str | None) -> set[str]:
