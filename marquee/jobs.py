@@ -1,10 +1,10 @@
 """Every report as a function of (spark, folder of catalogue tables).
 
 These are the entry points a scheduler calls.  Each loads the tables it
-needs from ``folder`` (``<folder>/<table>.parquet``) and returns a lazy
-DataFrame; nothing runs until the caller writes or collects the result.
-Jobs that write output take or create their target under the session's
-shared folder.
+needs from ``folder`` (``<folder>/<table>.parquet``) and returns a DataFrame.
+Most are lazy; graph reports, profiles and jobs that write files run some
+steps while they are being built.  Jobs that write output create their target
+under the session's shared folder.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import fresh_folder, load_catalogue, read_table
-from marquee.operators import costars, graph, people, quality, sketches, titles
-from marquee.plans import profiles, reports
+from marquee.operators import costars, graph, influence, people, quality, sketches, snapshots
+from marquee.operators import titles
+from marquee.plans import profiles, project, reports
 from marquee.schemas import TITLE_BASICS
 from marquee.sources import dumps
 from marquee.sources.tables import read_lines, read_partitioned, write_partitioned
@@ -289,7 +290,7 @@ def titles_of_year(spark: SparkSession, copy: str, year: int) -> DataFrame:
 
 
 def dump_line_problems(spark: SparkSession, folder: str) -> DataFrame:
-    return dumps.dump_line_problems(spark.read.parquet(f"{folder.rstrip('/')}/dump_lines.parquet"))
+    return dumps.dump_line_problems(_dump_lines(spark, folder))
 
 
 # Charts and filmographies ----------------------------------------------------
@@ -311,3 +312,27 @@ def character_portrayals(spark: SparkSession, folder: str) -> DataFrame:
 
 def co_star_pair_titles(spark: SparkSession, folder: str) -> DataFrame:
     return costars.co_star_pair_titles(_credits(spark, folder))
+
+
+def co_star_influence(spark: SparkSession, folder: str) -> DataFrame:
+    return influence.co_star_influence(_credits(spark, folder))
+
+
+# From raw dump lines ---------------------------------------------------------
+
+
+def _dump_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/dump_lines.parquet")
+
+
+def dumps_to_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the dump lines as a catalogue of its own, print its reports and profile its people."""
+    return project.dumps_to_profiles(
+        spark, _dump_lines(spark, folder), fresh_folder(spark, "warehouse"),
+        fresh_folder(spark, "profiles"))
+
+
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the delivered dump lines would change in the loaded tables."""
+    delivered = project.parsed_tables(_dump_lines(spark, folder))
+    return snapshots.snapshot_changes(load_catalogue(spark, folder).tables(), delivered)

@@ -14,6 +14,8 @@ before the scan, so their number is known and checked before broadcasting.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,14 +118,15 @@ def _typed(fields: Column, table: str) -> list[Column]:
     return [c.cast(f.dataType).alias(f.name) for c, f in zip(cols, schema.fields)]
 
 
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
+def parse_lines(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
     """Type data lines as rows of ``table`` under the dump text rules.
 
     Missing fields are NULL and surplus fields are ignored; a bad value
-    becomes NULL and the rest of the row is kept.
+    becomes NULL and the rest of the row is kept.  Columns of ``lines`` named
+    in ``keep`` follow behind.
     """
     fields = split_fields(F.col("line"))
-    return lines.select(*_typed(fields, table))
+    return lines.select(*_typed(fields, table), *keep)
 
 
 def read_dump_table(
