@@ -1,6 +1,7 @@
 """Structured Streaming versions of the incremental jobs."""
 
 from marquee.streaming.incremental import (
+    current_actor_profiles,
     current_actor_title_count,
     loaded_principals,
     start_actor_profiles,
@@ -11,6 +12,7 @@ from marquee.streaming.incremental import (
 from marquee.streaming.published import newest_table
 
 __all__ = [
+    "current_actor_profiles",
     "current_actor_title_count",
     "loaded_principals",
     "newest_table",
