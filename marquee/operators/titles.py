@@ -14,6 +14,7 @@ from marquee.operators.relational import (
     top_k,
     top_k_per_group,
     top_one_per_group,
+    with_small,
 )
 
 
@@ -193,8 +194,10 @@ def weighted_title_charts(
         rated_titles(basics, ratings)
         .where(F.col("averageRating").isNotNull() & (F.col("numVotes") >= 0))
         .withColumn("tenths", (F.col("averageRating") * 10).cast("decimal(12,0)"))
+        # A prefix sets the missing type apart from an empty one.
+        .withColumn("type", F.coalesce(F.concat(F.lit("="), "titleType"), F.lit("")))
     )
-    means = rated.groupBy(F.col("titleType").alias("type")).agg(
+    means = rated.groupBy("type").agg(
         F.count("*").cast("decimal(12,0)").alias("n"),
         F.sum("tenths").cast("decimal(18,0)").alias("total"),
     )
@@ -203,9 +206,8 @@ def weighted_title_charts(
         f"(200000BD * (numVotes * tenths * n + {weight}BD * total) + n * {votes})"
         f" div (2BD * n * {votes})"
     )
-    scored = rated.join(means, F.col("titleType").eqNullSafe(F.col("type"))).withColumn(
-        "millionths", F.expr(millionths)
-    )
+    # Most titles share a few types, so the few means go to the titles.
+    scored = with_small(rated, means, "type").withColumn("millionths", F.expr(millionths))
     chart = top_k_per_group(scored, ["titleType"], [F.desc("millionths"), F.asc("tconst")], k)
     return chart.select(
         F.col("titleType").alias("title_type"),

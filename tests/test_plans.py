@@ -6,9 +6,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee import jobs
-from marquee.operators.costars import co_star_weights
+from marquee.operators.costars import approx_distinct_co_stars, co_star_weights
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
              "BroadcastNestedLoopJoin")
@@ -111,3 +112,27 @@ def test_partitioned_copy_prunes_years(spark, data_root, scratch):
     assert back.columns[-1] == "startYear"
     write_partitioned(basics, target, "startYear", ["tconst"])
     assert read_partitioned(spark, target, TITLE_BASICS, "startYear").count() == basics.count()
+
+
+def test_a_hot_title_is_split_where_it_meets_its_sketch(spark):
+    # Made up: seven of eight credits are on one title.
+    title = F.when(F.col("id") % 8 != 0, "hot").otherwise(F.concat(F.lit("t"), F.col("id") % 5000))
+    credits = spark.range(60_000).select(
+        title.alias("tconst"), F.concat(F.lit("n"), F.col("id") % 30_000).alias("nconst"))
+    adaptive = "spark.sql.adaptive."
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", f"{adaptive}autoBroadcastJoinThreshold": "-1",
+        f"{adaptive}advisoryPartitionSizeInBytes": "10k",
+        f"{adaptive}coalescePartitions.enabled": "false",
+        f"{adaptive}skewJoin.skewedPartitionThresholdInBytes": "20k",
+        f"{adaptive}skewJoin.skewedPartitionFactor": "2",
+    }
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        found = approx_distinct_co_stars(credits)
+        assert len(found.collect()) == 30_000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in small:
+            spark.conf.unset(name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -82,6 +83,19 @@ def test_conversion_replaces_content(spark, data_root, scratch):
     assert spark.read.parquet(target).count() == cat.names.count()
 
 
+def test_a_load_that_fails_leaves_the_old_table(spark, scratch):
+    target = str(scratch / "table")
+    convert_to_parquet(spark.range(5), target)
+    # The second load fails in one of its tasks.
+    broken = spark.range(100).select(F.expr("id div (id - 70)").alias("id"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO|ivision by zero"):
+        convert_to_parquet(broken, target)
+    assert spark.read.parquet(target).count() == 5
+    convert_to_parquet(spark.range(7), target)
+    assert spark.read.parquet(target).count() == 7
+    assert [spark.read.parquet(str(p)).count() for p in scratch.glob("table.replaced-*")] == [5]
+
+
 def test_dropouts_and_profiles_cover_candidates(spark, data_root):
     folder = str(data_root / "odd")
     profiles = {r.nconst for r in jobs.actor_profiles(spark, folder).select("nconst").collect()}
