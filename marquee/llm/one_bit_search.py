@@ -1,13 +1,17 @@
 """Nearest neighbours by inner product from randomly rotated one-bit codes.
 
-Every vector is rotated at random and stored as the signs of its coordinates,
+Every vector is turned at random and stored as the signs of its coordinates,
 with two scalars: its length and how well the signs agree with it.  From these
-an inner product is estimated together with an error bound.  A row whose best
-case stays below the worst case of enough others is passed over; the others are
-reranked with the original vectors in double precision.
+an inner product is estimated together with an error bound.
 
-Queries and rows meet in a grid of tiles of bounded size, so no task holds all
-of either side, and each tile passes on only its best rows for a query.
+1. Each query's rows with the best estimates are scored with the original
+   vectors, in double precision.  Their k-th best score is a cutoff.
+2. Rows whose estimate reaches the cutoff within its error bound are scored
+   too; all others are passed over.
+
+Queries meet codes, not vectors, in a grid of tiles of bounded size; vectors are
+fetched for the chosen rows alone.  Equal vectors are searched once, however many
+rows share them.
 """
 
 from __future__ import annotations
@@ -15,44 +19,143 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from marquee.llm.common import stored
+from marquee.operators.relational import top_k_per_group
+
+# Signs kept of a vector, at least; short vectors are turned in several ways.
+CODE_BITS = 256
+# A query's coordinates are rounded to numbers of this many bits.
+LEVEL_BITS = 4
+# Width of the error bound in standard deviations.
+CONFIDENCE = 2.2
+# Best estimates that set the cutoff, as a multiple of the neighbours wanted.
+FIRST_LOOK = 3
+
+ROWS_PER_TILE = 65_536
+QUERIES_PER_TILE = 16_384
+# Fewest rows worth a tile of their own.
+SMALLEST_TILE = 4_096
+
+CODED = "row long, code array<long>, norm double, agreement double"
+
 
-ROWS_PER_TILE = 16_384
-QUERIES_PER_TILE = 1_024
-# Width of the error bound; a true neighbour lies outside with odds below 1 in 1000.
-CONFIDENCE = 3.5
+def turning(dimensions: int, bits: int = CODE_BITS, seed: int = 0) -> np.ndarray:
+    """Random rotations below each other, with ``bits`` rows or more in all.
 
-CODED = "row long, key long, asked boolean, vector binary, code binary, norm double, agreement double"
+    They are scaled so that turned vectors keep their lengths and inner products.
+    """
+    random = np.random.default_rng(seed)
+    turns = []
+    for _ in range(math.ceil(bits / dimensions)):
+        q, r = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
+        turns.append(q * np.sign(np.diag(r)))
+    return np.concatenate(turns) / math.sqrt(len(turns))
+
+
+def packed(bits: np.ndarray) -> np.ndarray:
+    """Rows of bits as rows of 64-bit words, filled up with zeros."""
+    found = np.packbits(bits, axis=1)
+    return np.pad(found, ((0, 0), (0, -found.shape[1] % 8))).view(np.uint64)
 
 
-def rotation(dimensions: int, seed: int = 0) -> np.ndarray:
-    """A random rotation."""
-    q, r = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))
-    return q * np.sign(np.diag(r))
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
 def _encode(turn: np.ndarray):
     def encode(batches):
         for batch in batches:
-            if not len(batch):
+            if not batch.num_rows:
                 continue
-            vectors = np.stack(batch["vector"]).astype(np.float64)
+            vectors = _matrix(batch.column("vector")).astype(np.float64)
             norm = np.linalg.norm(vectors, axis=1)
             turned = (vectors / norm[:, None]) @ turn.T
-            codes = np.packbits(turned > 0, axis=1)
-            yield pd.DataFrame({
-                "row": batch["row"], "key": batch["key"].astype("Int64"), "asked": batch["asked"],
-                "vector": [v.tobytes() for v in vectors], "code": [c.tobytes() for c in codes],
-                "norm": norm, "agreement": np.abs(turned).sum(1) / math.sqrt(len(turn)),
+            codes = packed(turned > 0).view(np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "row": batch.column("row"),
+                "code": pa.array(list(codes), pa.list_(pa.int64())),
+                "norm": norm,
+                "agreement": np.abs(turned).sum(1) / math.sqrt(len(turn)),
             })
 
     return encode
 
 
+class Codes:
+    """The codes of some rows, ready for estimates."""
+
+    def __init__(self, code: np.ndarray, norm: np.ndarray, agreement: np.ndarray, turn: np.ndarray):
+        self.turn = turn
+        self.words = np.ascontiguousarray(code.view(np.uint64).T)
+        self.ones = np.bitwise_count(self.words).sum(0, dtype=np.int32)
+        self.scale = norm / agreement
+        # A row's signs differ from it in a random direction of the space around it.
+        free = len(turn) * max(1, turn.shape[1] - 1) / turn.shape[1]
+        self.spread = np.sqrt(np.maximum(0, 1 - agreement**2) / free)
+
+    def estimate(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Inner products of ``query`` with all rows, and the standard deviations of their errors."""
+        turned = self.turn @ query
+        low = turned.min()
+        step = (turned.max() - low) / (2**LEVEL_BITS - 1) or 1.0
+        levels = np.rint((turned - low) / step).astype(np.int64)
+        # The sum of the query's coordinates where a row's sign is positive, bit by bit.
+        above = np.zeros(len(self.scale))
+        for bit in range(LEVEL_BITS):
+            word = packed((levels >> bit & 1)[None].astype(bool))[0]
+            above += np.bitwise_count(self.words & word[:, None]).sum(0, dtype=np.int32) << bit
+        positive = low * self.ones + step * above
+        found = (2 * positive - turned.sum()) / math.sqrt(len(turned)) * self.scale
+        rounding = step / math.sqrt(12)
+        return found, self.scale * (self.spread * np.linalg.norm(query) + rounding)
+
+
+def _best(n: int):
+    """Choose the ``n`` best estimates."""
+
+    def choose(found: np.ndarray, error: np.ndarray, cutoff: float) -> np.ndarray:
+        return np.argpartition(found, -n)[-n:] if len(found) > n else np.arange(len(found))
+
+    return choose
+
+
+def _reaching(found: np.ndarray, error: np.ndarray, cutoff: float) -> np.ndarray:
+    """Choose all rows that may reach the cutoff."""
+    return np.flatnonzero(found + CONFIDENCE * error >= cutoff)
+
+
+def _tile(turn: np.ndarray, choose):
+    def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        # A group that one side lacks comes as a table without columns.
+        if queries.num_rows and rows.num_rows:
+            codes = Codes(_matrix(rows.column("code")), rows.column("norm").to_numpy(),
+                          rows.column("agreement").to_numpy(), turn)
+            row = rows.column("row").to_numpy()
+            vectors, cutoffs = _matrix(queries.column("vector")), queries.column("cutoff").to_numpy()
+            for query, vector, cutoff in zip(queries.column("query").to_numpy(), vectors, cutoffs):
+                estimate, error = codes.estimate(vector.astype(np.float64))
+                chosen = choose(estimate, error, cutoff)
+                found.append((np.full(len(chosen), query), row[chosen], estimate[chosen]))
+        query, row, estimate = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"query": query, "row": row, "estimate": estimate})
+
+    return search
+
+
+@F.arrow_udf(DoubleType())
+def inner_product(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Inner products in double precision."""
+    return pa.array((_matrix(a).astype(np.float64) * _matrix(b)).sum(1), pa.float64())
+
+
 def usable(vector: Column, dimensions: int) -> Column:
     """Whether a vector takes part: of the right size, finite, without NULL, not all zero."""
     fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -61,41 +164,51 @@ def usable(vector: Column, dimensions: int) -> Column:
     )
 
 
-def _search(turn: np.ndarray, k: int):
-    dimensions = len(turn)
-
-    def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(rows):
-            rows = rows.sort_values("key", kind="stable")
-            asked = np.frombuffer(b"".join(queries["vector"]), np.float64).reshape(len(queries), -1)
-            vectors = np.frombuffer(b"".join(rows["vector"]), np.float64).reshape(len(rows), -1)
-            packed = np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), -1)
-            signs = np.unpackbits(packed, axis=1, count=dimensions).astype(np.float32) * 2 - 1
-            agreement, norm = rows["agreement"].to_numpy(), rows["norm"].to_numpy()
-            scale = norm / agreement / math.sqrt(dimensions)
-            slack = CONFIDENCE * norm * np.sqrt(
-                np.maximum(0, 1 - agreement**2) / agreement**2 / max(1, dimensions - 1)
-            )
-            row, key = rows["row"].to_numpy(), rows["key"].to_numpy()
-            for i in range(len(queries)):
-                query = asked[i]
-                estimate = signs @ (turn @ query).astype(np.float32) * scale
-                error = slack * np.linalg.norm(query)
-                own = row == queries["row"].iat[i]
-                worst = np.where(own, -np.inf, estimate - error)
-                enough = np.partition(worst, -k)[-k] if len(worst) > k else -np.inf
-                chosen = np.flatnonzero((estimate + error >= enough) & ~own)
-                score = (vectors[chosen] * query).sum(1)
-                best = np.lexsort((key[chosen], -score))[:k]
-                found.append(pd.DataFrame({
-                    "query_row": queries["row"].iat[i], "query_id": queries["key"].iat[i],
-                    "vec_id": key[chosen[best]], "score": score[best],
-                }))
-        columns = ["query_row", "query_id", "vec_id", "score"]
-        return pd.concat(found) if found else pd.DataFrame(columns=columns)
+def _chosen(points: DataFrame, codes: DataFrame, queries: DataFrame, turn: np.ndarray, choose):
+    """(query, row, estimate): what the tiles choose for (query, vector, cutoff)."""
+    counts = points.agg(F.count("*").alias("rows"), F.count_if("asked").alias("asked")).first()
+    slots = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = counts["rows"]
+    across = max(1, math.ceil(n / ROWS_PER_TILE), min(slots, math.ceil(n / SMALLEST_TILE)))
+    down = max(1, math.ceil(counts["asked"] / QUERIES_PER_TILE))
+
+    def dealt(key: str, name: str, tiles: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(name), key), F.lit(tiles)).cast("int").alias(name)
 
-    return search
+    def every(name: str, tiles: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias(name)
+
+    asked = queries.select("*", dealt("query", "down", down), every("across", across))
+    rows = codes.select("*", dealt("row", "across", across), every("down", down))
+    return asked.groupBy("down", "across").cogroup(rows.groupBy("down", "across")).applyInArrow(
+        _tile(turn, choose), "query long, row long, estimate double")
+
+
+def candidates(points: DataFrame, dimensions: int, k: int, seed: int = 0) -> DataFrame:
+    """(query, row, first, score) of all rows that may be among a query's ``k`` nearest.
+
+    ``points`` are distinct vectors as (row, vector, asked, first).
+    """
+    turn = turning(dimensions, seed=seed)
+    codes = stored(points.select("row", "vector").mapInArrow(_encode(turn), CODED), "codes")
+    asked = points.where("asked").select(F.col("row").alias("query"), "vector")
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        vectors = asked.withColumnRenamed("vector", "asked_vector")
+        return pairs.select("query", "row").join(points, "row").join(vectors, "query").select(
+            "query", "row", "first", inner_product("asked_vector", "vector").alias("score"))
+
+    look = FIRST_LOOK * k
+    likely = _chosen(points, codes, asked.withColumn("cutoff", F.lit(0.0)), turn, _best(look))
+    seen = scored(top_k_per_group(likely, ["query"], [F.desc("estimate"), F.col("row")], look))
+    cutoffs = (
+        top_k_per_group(seen, ["query"], [F.desc("score"), F.col("first")], k).groupBy("query")
+        .agg(F.min("score").alias("least"), F.count("*").alias("n"))
+        # With fewer rows than that, all of them are neighbours.
+        .select("query", F.when(F.col("n") >= k, F.col("least")).otherwise(float("-inf")).alias("cutoff"))
+    )
+    limits = stored(asked.join(cutoffs, "query"), "cutoffs")
+    return scored(_chosen(points, codes, limits, turn, _reaching))
 
 
 def nearest(
@@ -105,44 +218,42 @@ def nearest(
     """(query_id, rank, vec_id, score): the ``k`` rows with the largest inner products.
 
     Queries are the rows of ``vectors`` where ``is_query`` holds; candidates are
-    all rows but the query's own.  Ties go to the smaller key.  Vectors that are
-    NULL, zero, of an unusual size, or hold a NULL or non-finite value take no
-    part.  Without usable vectors the result is empty.
+    all rows without the query's key.  Ties go to the smaller key.  Rows without a
+    key and vectors that are NULL, zero, of an unusual size, or hold a NULL or
+    non-finite value take no part.  Without usable vectors the result is empty.
     """
-    schema = "query_id long, rank int, vec_id long, score double"
     usual = (
         vectors.where(F.size(vector) > 0).groupBy(F.size(vector).alias("size")).count()
         .orderBy(F.desc("count"), "size").first()
     )
     if usual is None:
-        return vectors.sparkSession.createDataFrame([], schema)
-    turn = rotation(usual["size"], seed)
-    coded = stored(
-        vectors.where(usable(F.col(vector), usual["size"]))
-        .select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
-                F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asked"))
-        .mapInPandas(_encode(turn), CODED),
-        "codes",
+        return vectors.sparkSession.createDataFrame(
+            [], "query_id long, rank int, vec_id long, score double")
+    size = usual["size"]
+    members = vectors.where(F.col(key).isNotNull() & usable(F.col(vector), size)).select(
+        F.col(key).cast("long").alias("key"), F.coalesce(is_query, F.lit(False)).alias("asked"),
+        F.col(vector).alias("vector"))
+    points = stored(
+        members.groupBy("vector").agg(F.bool_or("asked").alias("asked"), F.min("key").alias("first"))
+        .withColumn("row", F.monotonically_increasing_id()),
+        "distinct-vectors",
     )
-    counts = coded.agg(F.count("*").alias("rows"), F.count_if("asked").alias("asked")).first()
-    across = max(1, math.ceil(counts["rows"] / ROWS_PER_TILE))
-    down = max(1, math.ceil(counts["asked"] / QUERIES_PER_TILE))
-
-    def dealt(name: str, tiles: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(name), "row"), F.lit(tiles)).cast("int")
-
-    def every(tiles: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-
-    queries = coded.where("asked").withColumn("down", dealt("down", down)).withColumn(
-        "across", every(across))
-    rows = coded.withColumn("across", dealt("across", across)).withColumn("down", every(down))
-    best = (
-        queries.groupBy("down", "across").cogroup(rows.groupBy("down", "across"))
-        .applyInPandas(_search(turn, k), "query_row long, query_id long, vec_id long, score double")
+    # A query's own row may take one place, so one more of everything is kept.
+    best = top_k_per_group(candidates(points, size, k + 1, seed), ["query"],
+                           [F.desc("score"), F.col("first")], k + 1).select("query", "row", "score")
+    numbered = members.join(points.select("vector", "row"), "vector").select("row", "key", "asked")
+    smallest = top_k_per_group(numbered.select("row", "key"), ["row"], [F.col("key")], k + 1)
+    nearest_first = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("cost"), "key")))
+    answers = (
+        top_k_per_group(best.join(smallest.select("row", "key"), "row"), ["query"],
+                        [F.desc("score"), F.col("key")], k + 1)
+        .groupBy("query").agg(nearest_first.alias("found"))
     )
-    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
+    others = F.slice(F.filter("found", lambda x: x["key"] != F.col("query_id")), 1, k)
     return (
-        best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+        numbered.where("asked").select(F.col("row").alias("query"), F.col("key").alias("query_id"))
+        .join(answers, "query")
+        .select("query_id", F.posexplode(others).alias("place", "match"))
+        .select("query_id", (F.col("place") + 1).alias("rank"), F.col("match.key").alias("vec_id"),
+                (-F.col("match.cost")).alias("score"))
     )

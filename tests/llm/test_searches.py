@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import lexical_search
+from marquee.llm import lexical_search, one_bit_search
 from marquee.llm.lexical_search import search
 from marquee.llm.threshold_search import top_matches
 
@@ -93,3 +93,28 @@ def test_highest_products_of_few_rows(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [-1.0, 0.5])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in top_matches(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 0)]
     assert top_matches(few.limit(0), F.lit(True)).count() == 0
+
+
+def test_one_bit_codes_choose_few_rows(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 64))
+    rows = [(i, i, v.tolist(), i < 20) for i, v in enumerate(vectors)]
+    points = spark.createDataFrame(rows, "row long, first long, vector array<double>, asked boolean")
+    scored = one_bit_search.candidates(points, 64, 10).toPandas()
+    assert len(scored) < 0.2 * 20 * 3000
+    exact = vectors[:20] @ vectors.T
+    assert np.allclose(scored.score, exact[scored["query"], scored["row"]])
+    best = np.argsort(-exact, axis=1)[:, :10]
+    found = set(zip(scored["query"], scored["row"]))
+    assert sum((q, r) in found for q in range(20) for r in best[q]) >= 0.95 * 200
+
+
+def test_one_bit_search_ranks_equal_vectors_by_key(spark):
+    # Most rows are copies of one vector; the first query is one of them.
+    rows = [(i, [1.0, 0.5]) for i in range(50)] + [(60, [2.0, 0.0]), (61, [-1.0, 3.0]), (None, [9.0, 9.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = one_bit_search.nearest(table, F.col("vec_id").isin(0, 61), k=4)
+    rows = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found.collect())
+    assert rows == [
+        (0, 1, 60, 2.0), (0, 2, 1, 1.25), (0, 3, 2, 1.25), (0, 4, 3, 1.25),
+        (61, 1, 0, 0.5), (61, 2, 1, 0.5), (61, 3, 2, 0.5), (61, 4, 3, 0.5),
+    ]
