@@ -28,13 +28,13 @@ from marquee.llm.common import stored
 from marquee.operators.relational import top_k_per_group
 
 # Signs kept of a vector, at least; short vectors are turned in several ways.
-CODE_BITS = 256
+CODE_BITS = 512
 # A query's coordinates are rounded to numbers of this many bits.
 LEVEL_BITS = 4
 # Width of the error bound in standard deviations.
 CONFIDENCE = 2.2
 # Best estimates that set the cutoff, as a multiple of the neighbours wanted.
-FIRST_LOOK = 3
+FIRST_LOOK = 4
 
 ROWS_PER_TILE = 65_536
 QUERIES_PER_TILE = 16_384
@@ -133,7 +133,7 @@ def _reaching(found: np.ndarray, error: np.ndarray, cutoff: float) -> np.ndarray
 
 def _tile(turn: np.ndarray, choose):
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        found = [(np.empty(0, np.int64),) * 2]
         # A group that one side lacks comes as a table without columns.
         if queries.num_rows and rows.num_rows:
             codes = Codes(_matrix(rows.column("code")), rows.column("norm").to_numpy(),
@@ -143,9 +143,9 @@ def _tile(turn: np.ndarray, choose):
             for query, vector, cutoff in zip(queries.column("query").to_numpy(), vectors, cutoffs):
                 estimate, error = codes.estimate(vector.astype(np.float64))
                 chosen = choose(estimate, error, cutoff)
-                found.append((np.full(len(chosen), query), row[chosen], estimate[chosen]))
-        query, row, estimate = (np.concatenate(x) for x in zip(*found))
-        return pa.table({"query": query, "row": row, "estimate": estimate})
+                found.append((np.full(len(chosen), query), row[chosen]))
+        query, row = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"query": query, "row": row})
 
     return search
 
@@ -164,13 +164,18 @@ def usable(vector: Column, dimensions: int) -> Column:
     )
 
 
-def _chosen(points: DataFrame, codes: DataFrame, queries: DataFrame, turn: np.ndarray, choose):
-    """(query, row, estimate): what the tiles choose for (query, vector, cutoff)."""
+def _grid(points: DataFrame) -> tuple[int, int]:
+    """How many parts the rows and the queries are dealt into."""
     counts = points.agg(F.count("*").alias("rows"), F.count_if("asked").alias("asked")).first()
     slots = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = counts["rows"]
     across = max(1, math.ceil(n / ROWS_PER_TILE), min(slots, math.ceil(n / SMALLEST_TILE)))
-    down = max(1, math.ceil(counts["asked"] / QUERIES_PER_TILE))
+    return across, max(1, math.ceil(counts["asked"] / QUERIES_PER_TILE))
+
+
+def _chosen(codes: DataFrame, queries: DataFrame, grid: tuple[int, int], turn: np.ndarray, choose):
+    """(query, row): what the tiles choose for (query, vector, cutoff)."""
+    across, down = grid
 
     def dealt(key: str, name: str, tiles: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(name), key), F.lit(tiles)).cast("int").alias(name)
@@ -181,7 +186,7 @@ def _chosen(points: DataFrame, codes: DataFrame, queries: DataFrame, turn: np.nd
     asked = queries.select("*", dealt("query", "down", down), every("across", across))
     rows = codes.select("*", dealt("row", "across", across), every("down", down))
     return asked.groupBy("down", "across").cogroup(rows.groupBy("down", "across")).applyInArrow(
-        _tile(turn, choose), "query long, row long, estimate double")
+        _tile(turn, choose), "query long, row long")
 
 
 def candidates(points: DataFrame, dimensions: int, k: int, seed: int = 0) -> DataFrame:
@@ -195,12 +200,14 @@ def candidates(points: DataFrame, dimensions: int, k: int, seed: int = 0) -> Dat
 
     def scored(pairs: DataFrame) -> DataFrame:
         vectors = asked.withColumnRenamed("vector", "asked_vector")
-        return pairs.select("query", "row").join(points, "row").join(vectors, "query").select(
+        return pairs.join(points, "row").join(vectors, "query").select(
             "query", "row", "first", inner_product("asked_vector", "vector").alias("score"))
 
-    look = FIRST_LOOK * k
-    likely = _chosen(points, codes, asked.withColumn("cutoff", F.lit(0.0)), turn, _best(look))
-    seen = scored(top_k_per_group(likely, ["query"], [F.desc("estimate"), F.col("row")], look))
+    # Any k rows give a safe cutoff, so each part of the rows names its share of the best.
+    grid = _grid(points)
+    share = math.ceil(FIRST_LOOK * k / grid[0])
+    seen = scored(
+        _chosen(codes, asked.withColumn("cutoff", F.lit(0.0)), grid, turn, _best(share)))
     cutoffs = (
         top_k_per_group(seen, ["query"], [F.desc("score"), F.col("first")], k).groupBy("query")
         .agg(F.min("score").alias("least"), F.count("*").alias("n"))
@@ -208,7 +215,7 @@ def candidates(points: DataFrame, dimensions: int, k: int, seed: int = 0) -> Dat
         .select("query", F.when(F.col("n") >= k, F.col("least")).otherwise(float("-inf")).alias("cutoff"))
     )
     limits = stored(asked.join(cutoffs, "query"), "cutoffs")
-    return scored(_chosen(points, codes, limits, turn, _reaching))
+    return scored(_chosen(codes, limits, grid, turn, _reaching))
 
 
 def nearest(
