@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import fresh_folder, load_catalogue, read_table
-from marquee.operators import costars, graph, influence, people, quality, sketches, snapshots
-from marquee.operators import titles
+from marquee.operators import costars, graph, influence, people, quality, records, sketches
+from marquee.operators import snapshots, titles
 from marquee.plans import profiles, project, reports
 from marquee.schemas import TITLE_BASICS
 from marquee.sources import dumps
-from marquee.sources.tables import read_lines, read_partitioned, write_partitioned
+from marquee.sources.tables import export_json, read_export, read_lines, read_partitioned
+from marquee.sources.tables import write_partitioned
 
 
 def _credits(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,6 +307,15 @@ def person_filmographies(spark: SparkSession, folder: str) -> DataFrame:
     return people.person_filmographies(cat.principals, cat.names, cat.basics, cat.ratings)
 
 
+def title_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Export every title with its rating and credits as JSON lines; the records as exported."""
+    cat = load_catalogue(spark, folder)
+    found = records.title_records(cat.basics, cat.ratings, cat.principals, cat.names)
+    target = fresh_folder(spark, "title-records")
+    export_json(found, target)
+    return read_export(spark, target, found.schema)
+
+
 def character_portrayals(spark: SparkSession, folder: str) -> DataFrame:
     return people.character_portrayals(read_table(spark, folder, "title_principals"))
 
