@@ -4,18 +4,17 @@ A dump folder holds one or more text files (plain or gzip-compressed), each
 starting with a header line.  Lines are split on ``\\n`` only, so a stray
 carriage return stays part of the last field, as the text rules require.
 
-Headers are found without reading any file whole: the text scan tags each
-line with its file and a row id that increases along the file within a
-task.  A file's header is the first line of its first split, i.e. the
-smallest row id among that file's lines from offset 0.  Those ids (one per
-file) are removed with an anti-join; the driver already lists every file
-before the scan, so their number is known and checked before broadcasting.
+Files are scanned once.  The scan tags each line with its file where the line
+belongs to the file's first split; the first line so tagged in a task is the
+file's header and is skipped as the lines go by.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,6 @@ from marquee.functions.parsing import (
     parse_rating,
     split_fields,
 )
-from marquee.operators.relational import BROADCAST_MAX_ROWS
 from marquee.schemas import SCHEMAS
 
 # Dump folder name -> catalogue table it loads.
@@ -39,37 +37,32 @@ DUMP_TABLES = {
 }
 
 
-def with_file_position(raw: DataFrame) -> DataFrame:
-    """Tag the lines of a text scan with their file, split offset and row id.
-
-    Must be applied directly on the scan, before any shuffle, so that row
-    ids follow file order within each task.
-    """
+def tagged_lines(raw: DataFrame) -> DataFrame:
+    """(line, starts) of a text scan: a number for the file that a split starts, else 0."""
+    begins = F.col("_metadata.file_block_start") == 0
     return raw.select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
+        F.when(begins, F.xxhash64("_metadata.file_path")).otherwise(0).alias("starts"),
     )
 
 
-def drop_headers(lines: DataFrame, n_files: int) -> DataFrame:
-    """Remove line 0 of every file, and empty lines, from tagged lines.
+def _after_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of a task without the first one of every file that starts in it."""
+    previous = 0
+    for batch in batches:
+        if batch.num_rows:
+            starts = batch.column("starts").to_numpy()
+            before = np.concatenate([[previous], starts[:-1]])
+            previous = starts[-1]
+            yield batch.select(["line"]).filter(pa.array((starts == 0) | (starts == before)))
+
 
-    ``lines`` comes from :func:`with_file_position`; ``n_files`` is the
-    number of files scanned, known from the driver's file listing, which
-    bounds the header table that is broadcast.
+def drop_headers(lines: DataFrame) -> DataFrame:
+    """Remove line 0 of every file, and empty lines, from :func:`tagged_lines`.
+
+    Must come before any shuffle, so that lines still follow file order.
     """
-    headers = (
-        lines.where(F.col("block_start") == 0)
-        .groupBy("file")
-        .agg(F.min("row_id").alias("row_id"))
-        .select("row_id")
-    )
-    if n_files <= BROADCAST_MAX_ROWS:
-        headers = F.broadcast(headers)
-    body = lines.join(headers, "row_id", "left_anti")
-    return body.where(F.col("line") != F.lit("")).select("line")
+    return lines.mapInArrow(_after_headers, "line string").where(F.col("line") != F.lit(""))
 
 
 def text_reader(spark: SparkSession, glob: str | None = None):
@@ -88,8 +81,7 @@ def read_dump_lines(
     Returns a single ``line`` column.  Repeated lines are kept.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = text_reader(spark, glob).text(paths)
-    return drop_headers(with_file_position(raw), len(raw.inputFiles()))
+    return drop_headers(tagged_lines(text_reader(spark, glob).text(paths)))
 
 
 def _typed(fields: Column, table: str) -> list[Column]:
