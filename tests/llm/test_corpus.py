@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.llm import byte_bpe, exact_dedup, jaccard_join, mixing, one_bit_search
 from marquee.llm import site_quality, token_files, toxicity, warc_audit
 from marquee.llm.html_template import extract
-from marquee.llm.shingles import shingle_set
+from marquee.llm.shingles import set_id, shingle_set
 
 WORDS = [f"w{i}" for i in range(400)]
 LONG = " ".join(WORDS)
@@ -110,6 +110,26 @@ def test_region_join_connects_what_links_connect():
     assert groups(jaccard_join.join_region(sets, smallest=8)) == groups(true)
 
 
+def test_large_regions_are_joined_like_small_ones(spark):
+    # Made-up texts: chains in which only neighbours are near enough, and loose ones between.
+    texts = [" ".join(WORDS[i : i + 60]) for i in (*range(0, 160, 6), 200, 225, 250)]
+    texts += [f"{texts[0]} {i}" for i in range(5)]
+    rows = list(enumerate(texts))
+    sets = [shingle_set(t) for t in texts]
+    table = spark.createDataFrame(
+        [(1, set_id(s), bytearray(s.tobytes())) for s in sets],
+        "region long, node long, shingles binary")
+    expected = {int(key): int(component) for key, _, component in _by_brute_force(rows)}
+    number = {set_id(s): i for i, s in enumerate(sets)}
+    for limit, pivots in ((8, 3), (8, 30), (100, 3)):
+        found = {i: i for i in number.values()}
+        links = jaccard_join.join_regions(table, limit, pivots).collect()
+        for _ in links:
+            for a, b in links:
+                found[number[a]] = found[number[b]] = min(found[number[a]], found[number[b]])
+        assert found == expected
+
+
 def test_mixture_keeps_every_document_and_the_limit(spark, none):
     rows = [(i, "a b c", "big" if i % 10 else None) for i in range(2000)]
     drawn = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"),
