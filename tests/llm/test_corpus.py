@@ -130,6 +130,14 @@ def test_large_regions_are_joined_like_small_ones(spark):
         assert found == expected
 
 
+def test_long_words_that_differ_far_apart_are_different():
+    word = ["x"] * 9000  # made up
+    one, other = list(word), list(word)
+    one[5], one[5 + 4096], one[70], one[70 + 4096] = "abba"
+    other[5], other[5 + 4096], other[70], other[70 + 4096] = "baab"
+    assert shingle_set("".join(one)).tolist() != shingle_set("".join(other)).tolist()
+
+
 def test_mixture_keeps_every_document_and_the_limit(spark, none):
     rows = [(i, "a b c", "big" if i % 10 else None) for i in range(2000)]
     drawn = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"),
