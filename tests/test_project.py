@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -131,3 +133,16 @@ def test_influence_solves_the_walk(spark):
     assert np.allclose([got[p] for p in people], exact, rtol=5e-4)
     nobody = spark.createDataFrame([("t", "a")], "tconst string, nconst string")
     assert co_star_influence(nobody).count() == 0
+
+
+def test_influence_leaves_no_more_on_disk_after_more_rounds(spark):
+    credits = spark.createDataFrame(
+        [(f"t{n // 2}", f"n{n % 7}") for n in range(40)], "tconst string, nconst string").persist()
+    shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def folders_left(tolerance: float) -> int:
+        before = set(shared.rglob("*/"))
+        co_star_influence(credits, tolerance=tolerance).collect()
+        return len(set(shared.rglob("*/")) - before)
+
+    assert folders_left(1e-1) == folders_left(1e-9)
