@@ -69,6 +69,14 @@ def test_profile_credits_shuffled_once(spark, data_root):
     assert len(scans) == 1 and len(fresh) == 1 and len(reused) >= 3
 
 
+def test_pairs_are_dealt_out_before_they_are_counted(spark, folder):
+    """The task that joins the casts keeps no table of the pairs it makes."""
+    text = plan(jobs.co_star_pair_counts(spark, folder)).split("\n")
+    dealt = next(n for n, x in enumerate(text) if re.search(r"Exchange hashpartitioning\(nconst#\d+, co_star#", x))
+    counted = [n for n, x in enumerate(text) if "sum(weight" in x]
+    assert counted and max(counted) < dealt
+
+
 def test_very_large_cast_is_split_and_exact(spark):
     """One made-up title with 600 people beside many titles with two."""
     large = spark.range(600).selectExpr("'tt0' AS tconst", "concat('nm', id) AS nconst")
