@@ -255,20 +255,40 @@ def actor_decade_activity(credits: DataFrame, basics: DataFrame) -> DataFrame:
     return count_by(joined, ["nconst", "decade"], "n_credits")
 
 
+def with_names(credits: DataFrame, names: DataFrame) -> DataFrame:
+    """Credits of any kind with ``primaryName``, NULL for an unknown id.
+
+    ``person`` numbers the rows of ``names``, so that credits can be combined
+    afterwards without merging people who are listed twice.  Names are looked up while
+    credits are still rows, where adaptive execution can split a person with very many.
+    """
+    people = names.where(F.col("nconst").isNotNull()).select(
+        "nconst", "primaryName", F.monotonically_increasing_id().alias("person")
+    )
+    return credits.join(people, "nconst", "left")
+
+
 def person_filmographies(
     principals: DataFrame, names: DataFrame, basics: DataFrame, ratings: DataFrame
 ) -> DataFrame:
     """Each title a person worked on, cast or crew, with their categories and roles.
 
     One row per person and title however many credits there are.  Ids that the
-    other tables lack keep their row, with NULLs.
+    other tables lack keep their row, with NULLs.  Credits cross the network twice:
+    to their person's name, then to their title, where they are combined.
     """
-    worked_on = principals.where(F.col("nconst").isNotNull()).groupBy("nconst", "tconst").agg(
+    credits = with_names(
+        principals.where(F.col("nconst").isNotNull())
+        .select("nconst", "tconst", "category", "characters"),
+        names,
+    )
+    worked_on = credits.repartition("tconst").groupBy("tconst", "nconst", "person").agg(
+        F.first("primaryName").alias("primaryName"),
         F.array_sort(F.collect_set("category")).alias("categories"),
         F.array_sort(F.collect_set("characters")).alias("roles"),
     )
     return (
-        worked_on.join(names.select("nconst", "primaryName"), "nconst", "left")
+        worked_on
         .join(basics.select("tconst", "primaryTitle", "titleType", "startYear"), "tconst", "left")
         .join(ratings.select("tconst", "averageRating"), "tconst", "left")
         .select(

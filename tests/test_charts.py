@@ -52,3 +52,13 @@ def test_filmography_keeps_credits_of_unknown_ids(spark):
     assert {(r.nconst, r.tconst, tuple(r.categories), tuple(r.roles)) for r in rows} == {
         ("n1", "t1", ("actor", "writer"), ("[]",)), ("n1", "t2", (), ()),
     }
+
+
+def test_a_person_listed_twice_has_two_filmographies(spark):
+    credits = [("t1", 1, "n1", "actor", None, None), ("t1", 2, "n1", "writer", None, None)]
+    people = [("n1", "Ann", None, None, None, None)] * 2
+    rows = person_filmographies(
+        spark.createDataFrame(credits, TITLE_PRINCIPALS), spark.createDataFrame(people, NAME_BASICS),
+        spark.createDataFrame([], TITLE_BASICS), spark.createDataFrame([], TITLE_RATINGS),
+    ).collect()
+    assert [(r.name, r.categories) for r in rows] == [("Ann", ["actor", "writer"])] * 2

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import jobs
+from marquee.catalog import load_catalogue
 from marquee.operators.costars import approx_distinct_co_stars, co_star_weights
+from marquee.operators.people import person_filmographies
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
              "BroadcastNestedLoopJoin")
@@ -77,6 +79,19 @@ def test_pairs_are_dealt_out_before_they_are_counted(spark, folder):
     assert counted and max(counted) < dealt
 
 
+@pytest.mark.parametrize("listing", [person_filmographies])
+def test_credits_are_shuffled_by_person_and_by_title_only(spark, folder, listing):
+    cat = load_catalogue(spark, folder)
+    tables = {"principals": cat.principals, "names": cat.names, "basics": cat.basics, "ratings": cat.ratings}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(listing(**tables))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # People, titles and ratings take one exchange each.
+    assert len(re.findall(r"Exchange hashpartitioning\(", text)) == 2 + 3
+
+
 def test_very_large_cast_is_split_and_exact(spark):
     """One made-up title with 600 people beside many titles with two."""
     large = spark.range(600).selectExpr("'tt0' AS tconst", "concat('nm', id) AS nconst")
