@@ -12,6 +12,7 @@ from marquee import jobs
 from marquee.catalog import load_catalogue
 from marquee.operators.costars import approx_distinct_co_stars, co_star_weights
 from marquee.operators.people import person_filmographies
+from marquee.operators.records import title_records
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
              "BroadcastNestedLoopJoin")
@@ -79,7 +80,7 @@ def test_pairs_are_dealt_out_before_they_are_counted(spark, folder):
     assert counted and max(counted) < dealt
 
 
-@pytest.mark.parametrize("listing", [person_filmographies])
+@pytest.mark.parametrize("listing", [person_filmographies, title_records])
 def test_credits_are_shuffled_by_person_and_by_title_only(spark, folder, listing):
     cat = load_catalogue(spark, folder)
     tables = {"principals": cat.principals, "names": cat.names, "basics": cat.basics, "ratings": cat.ratings}
