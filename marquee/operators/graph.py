@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.catalog import fresh_folder
-from marquee.operators.relational import BROADCAST_MAX_ROWS, checkpointed
+from marquee.catalog import drop_folder, fresh_folder
+from marquee.operators.relational import BROADCAST_MAX_ROWS, checkpointed, stored
 
 
 def _parts(df: DataFrame) -> int:
@@ -60,16 +60,17 @@ def co_star_hops(credits: DataFrame, source: str) -> DataFrame:
     level before it, in itself or in the next one, so leaving out the newest
     titles and people is enough to find new ones.  A round writes its own
     people and titles, never those of earlier rounds; all levels are read
-    together at the end.  Repeated credits do not change distances.
+    together at the end.  Titles too many to broadcast take their memberships out
+    of the graph, so that later rounds shuffle only what no round has reached.
+    Repeated credits do not change distances.
     """
-    edges = memberships(credits)
-    spark = edges.sparkSession
+    spark = credits.sparkSession
     folder = fresh_folder(spark, "co-star-hops")
+    edges = stored(credits.select("tconst", "nconst").distinct(), f"{folder}/memberships/0")
+    kept = 0
 
     def written(found: DataFrame, kind: str, level: int) -> tuple[DataFrame, int]:
-        path = f"{folder}/{kind}/hops={level}"
-        found.write.parquet(path)
-        level_rows = spark.read.schema(found.schema).parquet(path)
+        level_rows = stored(found, f"{folder}/{kind}/hops={level}")
         return level_rows, level_rows.count()
 
     start = edges.where(F.col("nconst") == F.lit(source)).select("nconst").distinct()
@@ -86,13 +87,17 @@ def co_star_hops(credits: DataFrame, source: str) -> DataFrame:
             "titles",
             level,
         )
+        if n_titles > BROADCAST_MAX_ROWS:
+            reached = titles.withColumn("reached", F.lit(True))
+            parted = stored(edges.join(reached, "tconst", "left"), f"{folder}/memberships/{level}")
+            drop_folder(spark, f"{folder}/memberships/{kept}")
+            kept = level
+            casts = parted.where("reached").select("nconst")
+            edges = parted.where("reached IS NULL").drop("reached")
+        else:
+            casts = _semi(edges, titles, "tconst", n_titles).select("nconst")
         people, n_people = written(
-            _semi(edges, titles, "tconst", n_titles)
-            .select("nconst")
-            .distinct()
-            .join(people, "nconst", "left_anti"),
-            "people",
-            level,
+            casts.distinct().join(people, "nconst", "left_anti"), "people", level
         )
     return spark.read.schema("nconst string, hops int").parquet(f"{folder}/people")
 

@@ -7,6 +7,7 @@ from collections import defaultdict, deque
 import pytest
 
 from marquee import jobs
+from marquee.operators import graph
 from marquee.operators.graph import co_star_components, co_star_hops
 from marquee.operators.people import acting_credits
 
@@ -66,6 +67,16 @@ def test_hops_on_small_graph(small_credits):
     assert co_star_hops(small_credits, "nobody").count() == 0
 
 
+def test_hops_leave_what_they_reached_out_of_later_rounds(spark, small_credits, scratch, monkeypatch):
+    monkeypatch.setattr(graph, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(graph, "fresh_folder", lambda *_: f"{scratch}/hops")
+    got = {r.nconst: r.hops for r in co_star_hops(small_credits, "a").collect()}
+    assert got == {"a": 0, "b": 1, "c": 2, "d": 3}
+    (last,) = (scratch / "hops" / "memberships").iterdir()
+    left = spark.read.parquet(str(last)).where("reached IS NULL").collect()
+    assert {r.tconst for r in left} == {"t4", "t5"}
+
+
 def test_components_on_small_graph(small_credits):
     got = {r.nconst: r.component for r in co_star_components(small_credits).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e", "f": "e", "g": "g"}
