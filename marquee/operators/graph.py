@@ -19,32 +19,6 @@ from marquee.catalog import drop_folder, fresh_folder
 from marquee.operators.relational import BROADCAST_MAX_ROWS, checkpointed, stored
 
 
-def _parts(df: DataFrame) -> int:
-    """Partition count for checkpointed graph state: the session's shuffle width.
-
-    A checkpoint freezes the partition count it was written with.  Fixing the
-    count explicitly keeps adaptive execution from coalescing a small round
-    into a handful of partitions that every later round would inherit.
-    """
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _fixed(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` at the full width and checkpoint it."""
-    return checkpointed(df.repartition(_parts(df), key))
-
-
-def memberships(credits: DataFrame) -> DataFrame:
-    """Distinct (tconst, nconst) edges of the bipartite graph, fixed on disk.
-
-    They are written hash-partitioned on tconst.  With adaptive execution
-    on, the planner does not carry that partitioning past the checkpoint,
-    so each round's joins still exchange the edges; the checkpoint's value
-    is the fixed content and the cut lineage.
-    """
-    return _fixed(credits.select("tconst", "nconst").distinct(), "tconst")
-
-
 def _semi(edges: DataFrame, keys: DataFrame, on: str, n_keys: int) -> DataFrame:
     """Edges whose ``on`` value is among ``keys``; broadcast when few keys."""
     if n_keys <= BROADCAST_MAX_ROWS:
@@ -102,64 +76,70 @@ def co_star_hops(credits: DataFrame, source: str) -> DataFrame:
     return spark.read.schema("nconst string, hops int").parquet(f"{folder}/people")
 
 
-def _jump(labels: DataFrame) -> DataFrame:
-    """Replace each label by the smaller of it and the label's own label.
+def _rooted(parents: DataFrame, folder: str) -> DataFrame:
+    """(person, component): follow each person's parent up to one that is its own parent.
 
-    A label is always a person of the same component, so its label is too;
-    taking it lets a label travel along a chain of earlier hand-overs in one
-    step (pointer jumping), and long paths converge in far fewer rounds than
-    their length.  ``labels`` must be a written table: then both sides of the
-    join come straight from a shuffle, and adaptive execution can split the
-    label of a giant component.
+    Every step takes the parent's parent, which halves the way that is left.  Both
+    sides of the join are written tables, so adaptive execution can split the parent of
+    a giant component.
     """
-    parents = labels.select(
-        F.col("person").alias("component"), F.col("component").alias("parent")
-    )
-    return labels.join(parents, "component").select(
-        "person", F.least("component", "parent").alias("component"), "previous"
-    )
+    step, moved = 0, True
+    while moved:
+        step += 1
+        up = parents.select(F.col("person").alias("component"), F.col("component").alias("above"))
+        jumped = stored(
+            parents.join(up, "component").select(
+                "person", F.col("above").alias("component"), (F.col("above") < F.col("component")).alias("moved")
+            ),
+            f"{folder}/step={step}",
+        )
+        moved = not jumped.where("moved").isEmpty()
+        parents = jumped.select("person", "component")
+    return parents
 
 
 def co_star_components(credits: DataFrame) -> DataFrame:
     """Label every performer with the smallest nconst of their component.
 
     People are numbered in the order of their ids, so that labels are numbers.
-    Min-label propagation over the bipartite graph: a title takes the least
-    label of its cast, a person the least label of their titles, then the
-    label of that label.  A round moves labels at least one co-star link
-    further; the loop stops when a round changes nothing, at which point
-    every component carries one label, its smallest id.  A person without
-    co-stars keeps their own id.
+    In each round, everybody points to the smallest person they share a title with,
+    and all who lead to the same person are merged into that one.  Those who are left
+    share no title with a smaller person, so each round leaves at most half of the people
+    that still have co-stars, and later rounds only handle what is left of the graph.
+    Merging goes to the smaller number, so the last label is the smallest id.  A
+    person without co-stars keeps their own id.
     """
-    named = memberships(credits)
+    folder = fresh_folder(credits.sparkSession, "co-star-components")
+    named = stored(credits.select("tconst", "nconst").distinct(), f"{folder}/memberships")
     people = checkpointed(
         named.select("nconst").distinct().orderBy("nconst")
         .withColumn("person", F.monotonically_increasing_id())
     )
-    edges = _fixed(named.join(people, "nconst").select("tconst", "person"), "tconst")
-    labels = people.select("person", F.col("person").alias("component"))
-    changed = True
-    while changed:
-        title_labels = (
-            edges.join(labels, "person")
-            .groupBy("tconst")
-            .agg(F.min("component").alias("title_component"))
+    edges = stored(named.join(people, "nconst").select("tconst", "person"), f"{folder}/edges/0")
+    labels = people.withColumn("component", F.col("person"))
+    level = 0
+    while True:
+        level += 1
+        least = (
+            edges.groupBy("tconst")
+            .agg(F.min("person").alias("least"), F.max("person").alias("most"))
+            .where("least < most")
         )
-        proposed = _fixed(
-            edges.join(title_labels, "tconst")
-            .groupBy("person")
-            .agg(F.min("title_component").alias("component"))
-            .join(labels.withColumnRenamed("component", "previous"), "person"),
-            "person",
+        parents = stored(
+            edges.join(least, "tconst").groupBy("person").agg(F.min("least").alias("component")),
+            f"{folder}/parents/{level}",
+        )
+        if parents.isEmpty():
+            break
+        roots = _rooted(parents, f"{folder}/roots/{level}")
+        merged = roots.select(F.col("person").alias("component"), F.col("component").alias("root"))
+        labels = labels.join(merged, "component", "left").select(
+            "nconst", "person", F.coalesce("root", "component").alias("component"))
+        edges = stored(
+            edges.join(roots, "person").select("tconst", F.col("component").alias("person")).distinct(),
+            f"{folder}/edges/{level}",
         )
-        step = _fixed(_jump(proposed), "person")
-        labels = step.select("person", "component")
-        changed = not step.where(F.col("component") < F.col("previous")).isEmpty()
     names = people.select(
         F.col("person").alias("component"), F.col("nconst").alias("component_name")
     )
-    return (
-        labels.join(names, "component")
-        .join(people, "person")
-        .select("nconst", F.col("component_name").alias("component"))
-    )
+    return labels.join(names, "component").select("nconst", F.col("component_name").alias("component"))

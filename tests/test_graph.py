@@ -113,3 +113,14 @@ def test_components_on_long_chains(spark):
     got = {r.nconst: r.component for r in co_star_components(credits).collect()}
     assert got == _components(adj, people)
     assert set(got.values()) == {"a00", "b00"}
+
+
+def test_a_round_of_components_leaves_half_of_the_people(spark, monkeypatch, scratch):
+    # Made up: a chain of 200 people, each pair of neighbours on a title of their own.
+    monkeypatch.setattr(graph, "fresh_folder", lambda spark, label: f"{scratch}/{label}")
+    credits = spark.createDataFrame(
+        [(f"t{i}", f"n{i + j:03d}") for i in range(199) for j in (0, 1)], "tconst string, nconst string")
+    assert {r.component for r in co_star_components(credits).collect()} == {"n000"}
+    left = [spark.read.parquet(f"{scratch}/co-star-components/edges/{n}").select("person").distinct().count()
+            for n in (0, 1)]
+    assert left[0] == 200 and left[1] <= 100
