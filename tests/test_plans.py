@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.catalog import load_catalogue
+from marquee.operators import costars
 from marquee.operators.costars import approx_distinct_co_stars, co_star_weights
 from marquee.operators.people import person_filmographies
 from marquee.operators.records import title_records
@@ -160,3 +161,12 @@ def test_a_hot_title_is_split_where_it_meets_its_sketch(spark):
     finally:
         for name in small:
             spark.conf.unset(name)
+
+
+def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
+    # Made up: 30 people on one title, 435 pairs.
+    credits = spark.range(30).selectExpr("'t' AS tconst", "concat('n', id) AS nconst")
+    monkeypatch.setattr(costars, "PAIRS_PER_TASK", 10)
+    counts = costars.co_star_pair_counts(credits)
+    assert re.search(r"Exchange hashpartitioning\(nconst#\d+, co_star#\d+, 44\)", plan(counts))
+    assert counts.count() == 30 * 29
