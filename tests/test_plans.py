@@ -163,6 +163,12 @@ def test_a_hot_title_is_split_where_it_meets_its_sketch(spark):
             spark.conf.unset(name)
 
 
+def test_no_join_carries_the_co_star_lists(spark, folder):
+    text = plan(jobs.actor_profiles(spark, folder))
+    above, found, _ = text.partition("collect_list(_item")
+    assert found and "Join" not in above and "Exchange" not in above
+
+
 def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
     # Made up: 30 people on one title, 435 pairs.
     credits = spark.range(30).selectExpr("'t' AS tconst", "concat('n', id) AS nconst")
